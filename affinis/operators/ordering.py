@@ -122,3 +122,21 @@ def next_in_order(df: DataFrame, key: str, order: Sequence[str | Column], value:
                              "left")
                 .drop("_k", "_p", "_pos"))
     return cold_next.unionByName(hot_next)
+
+
+def global_position(df: DataFrame, order: Sequence[str | Column], out: str = "position") -> DataFrame:
+    """1-based position of every row under a total ``order``, without a single-task sort.
+
+    The table is range-partitioned on the order, rows are numbered within each task, and
+    each task's offset is the row count of the tasks before it (one row per task).
+    """
+    keyed = df.withColumn("_all", F.lit(0))
+    ranked = _running_split(keyed, "_all", order, out, None)
+    return ranked.withColumn(out, F.col(out) + 1).drop("_all")
+
+
+def global_running_total(df: DataFrame, order: Sequence[str | Column], value: str,
+                         out: str) -> DataFrame:
+    """Inclusive running sum of ``value`` over all rows under a total ``order``, distributed."""
+    keyed = df.withColumn("_all", F.lit(0))
+    return _running_split(keyed, "_all", order, out, value).drop("_all")
