@@ -156,3 +156,50 @@ def hourly_channel_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     d = spark.read.parquet(counts_dir)
     return (d.groupBy("hour", "channel").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
             .select("hour", "channel", "n", (F.col("total") / F.col("n")).alias("avg_rating")))
+
+
+def maintain_transition_counts(spark: SparkSession, feed_dir: str, likes_dir: str,
+                               deltas_dir: str, checkpoint: str,
+                               files_per_trigger: int = 1) -> None:
+    """Keep movie-to-movie transition counts of consecutive likes up to date.
+
+    A like arriving late is placed in its user's sequence by ``rated_at``: it replaces the
+    pair it splits by two new ones.  Per micro-batch, only the users with new likes are
+    re-sequenced: their pairs before and after adding the batch are counted and the signed
+    difference is written to ``deltas_dir``; the batch's likes are then added to
+    ``likes_dir``.  A replayed batch reads only the likes of earlier batches, so it rewrites
+    the same delta.  The result table is the sum of the deltas (:func:`transition_counts`).
+    """
+    like_cols = ["user_id", "movie_id", "rating", "rated_at"]
+    likes_schema = SCHEMAS["ratings"]
+    empty = spark.createDataFrame([], likes_schema).select(*like_cols)
+    empty.write.mode("overwrite").parquet(f"{likes_dir}/batch=-1")
+    rows = _valid_rows(read_rating_stream(spark, feed_dir, files_per_trigger)).where(
+        F.col("rating") >= seq.LIKE_THRESHOLD)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*like_cols).persist()
+        history = (spark.read.parquet(likes_dir).where(F.col("batch") < batch_id)
+                   .select(*like_cols))
+        users = new.select("user_id").distinct()
+        old = history.join(users, "user_id", "left_semi")
+        before = seq.transition_counts(seq.adjacent_pairs(old)).withColumnRenamed("weight", "_b")
+        after = seq.transition_counts(seq.adjacent_pairs(old.unionByName(new)))
+        delta = (after.join(before, ["src", "dst"], "full")
+                 .select("src", "dst", (F.coalesce("weight", F.lit(0))
+                                        - F.coalesce("_b", F.lit(0))).alias("weight"))
+                 .where(F.col("weight") != 0))
+        delta.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
+        new.write.mode("overwrite").parquet(f"{likes_dir}/batch={batch_id}")
+        new.unpersist()
+
+    query = (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def transition_counts(spark: SparkSession, deltas_dir: str) -> DataFrame:
+    """The result table ``src, dst, weight``: signed deltas summed per pair."""
+    d = spark.read.parquet(deltas_dir)
+    return (d.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+            .where(F.col("weight") > 0))
