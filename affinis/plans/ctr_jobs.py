@@ -7,6 +7,8 @@ fixed formula parameters, so the scoring path can be checked against numpy.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinis.functions.genres import vocab_position
-from affinis.operators import ctr
+from affinis.operators import ctr, ctr_training
 from affinis.operators import samples as smp
 from affinis.plans.sample_jobs import ID_BUCKETS, samples_with_split
+from affinis.session import cut_lineage
 
 MOVIE_BUCKETS = ID_BUCKETS["movie_bucket"][1]
 USER_BUCKETS = ID_BUCKETS["user_bucket"][1]
+_log = logging.getLogger(__name__)
+
 GENRE_ORDER = ["movieGenre1", "movieGenre2", "movieGenre3",
                "userGenre1", "userGenre2", "userGenre3", "userGenre4", "userGenre5"]
 
@@ -108,3 +113,64 @@ def evaluate_scores(scored: DataFrame, labels: DataFrame | None = None) -> dict:
     loss = scored.agg(F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p)))
                       ).first()[0]
     return {"auc": auc, "log_loss": loss}
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs of every valid sample for :mod:`affinis.operators.ctr_training`: the 7
+    numbers standardised with the 'train' rows' mean and deviation, movie and user buckets
+    (-1 outside their tables), eight genre indexes, the crossed bucket, label and split.
+    Materialised in the checkpoint folder, since every training epoch re-reads it."""
+    s = samples_with_split(spark, data_dir)
+    train = s.where(F.col("split") == "train")
+    moments = train.agg(*[F.avg(c).alias(f"m_{c}") for c in smp.DOUBLE_FIELDS],
+                        *[F.stddev_pop(c).alias(f"s_{c}") for c in smp.DOUBLE_FIELDS]).first()
+
+    def std(c):
+        sd = moments[f"s_{c}"] or 1.0
+        return (F.coalesce(F.col(c).cast("double"), F.lit(moments[f"m_{c}"] or 0.0))
+                - F.lit(moments[f"m_{c}"] or 0.0)) / F.lit(sd if sd > 0 else 1.0)
+
+    def bucket_or_missing(c, n):
+        return F.when((F.col(c) >= 0) & (F.col(c) < n), F.col(c)).otherwise(F.lit(-1)).cast("long")
+
+    rows = s.select(
+        "line_no", "split", F.col("label").cast("double").alias("label"),
+        F.array(*[std(c) for c in smp.DOUBLE_FIELDS]).alias("x"),
+        bucket_or_missing("movieId", MOVIE_BUCKETS).alias("m"),
+        bucket_or_missing("userId", USER_BUCKETS).alias("u"),
+        F.array(*[vocab_position(c).cast("long") for c in GENRE_ORDER]).alias("g"),
+        smp.crossed_bucket("movieId", "userRatedMovie1", 10000).cast("long").alias("bucket"))
+    return cut_lineage(rows)
+
+
+def _train_and_score(spark: SparkSession, data_dir: str, kind: str, hidden: tuple[int, int],
+                     epochs: int, lr: float, seed: int, l2: float = 1e-3) -> DataFrame:
+    rows = training_rows(spark, data_dir)
+    params = ctr_training.train(rows.where(F.col("split") == "train"), kind, hidden, epochs, lr,
+                                 seed, l2)
+    test = rows.where(F.col("split") == "test")
+    scored = ctr_training.predict(test, kind, params, keep=("line_no", "label"))
+    metrics = evaluate_scores(scored)
+    _log.info("%s test log loss %.4f, area under ROC %.4f", kind, metrics["log_loss"], metrics["auc"])
+    return scored.select("line_no", "score")
+
+
+def train_wide_deep_ctr(spark: SparkSession, data_dir: str, epochs: int = 30, lr: float = 0.005,
+                        seed: int = 42) -> DataFrame:
+    """Wide-and-deep click model (wide unit over the numbers, ``0.5 * (wide + deep)``)
+    trained on 'train' samples; scores of the 'test' samples."""
+    return _train_and_score(spark, data_dir, "wide_deep", (128, 128), epochs, lr, seed)
+
+
+def train_wide_deep_crossed_ctr(spark: SparkSession, data_dir: str, epochs: int = 30,
+                                lr: float = 0.005, seed: int = 42) -> DataFrame:
+    """Wide-and-deep click model whose wide side is the one-hot crossed bucket; scores of
+    the 'test' samples."""
+    return _train_and_score(spark, data_dir, "wide_deep_crossed", (128, 128), epochs, lr, seed)
+
+
+def train_deepfm_ctr(spark: SparkSession, data_dir: str, epochs: int = 30, lr: float = 0.005,
+                     seed: int = 42, l2: float = 1e-2) -> DataFrame:
+    """DeepFM-style click model: four embedding dot products and a 64-64 ReLU MLP over the
+    embeddings in one linear unit; scores of the 'test' samples."""
+    return _train_and_score(spark, data_dir, "deepfm", (64, 64), epochs, lr, seed, l2)

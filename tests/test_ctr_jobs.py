@@ -48,3 +48,40 @@ def test_training_beats_chance_on_held_out_rows(spark, sf0001):
     labels = cj.assemble_features(spark, data)
     metrics = cj.evaluate_scores(scored, labels)
     assert metrics["auc"] >= 0.65
+
+
+@pytest.mark.parametrize("kind", ["mlp", "wide_deep", "wide_deep_crossed", "deepfm"])
+def test_trainer_gradients_match_finite_differences(kind):
+    import pandas as pd
+
+    from affinis.operators import ctr_training as ct
+    rng = np.random.default_rng(0)
+    n = 6
+    # Made-up model inputs for the test, including unknown ids and genres (-1).
+    pdf = pd.DataFrame({"x": [rng.normal(size=7) for _ in range(n)],
+                        "m": rng.integers(-1, 5, n), "u": rng.integers(-1, 5, n),
+                        "g": [rng.integers(-1, 19, 8) for _ in range(n)],
+                        "bucket": rng.integers(0, 10, n),
+                        "label": rng.integers(0, 2, n).astype(float)})
+    params = {k: rng.normal(0, 0.5, v.shape) for k, v in
+              ct.initial_params(ct.layout(kind, (5, 4)), 1).items()}
+    step = ct.make_model(kind)
+    _, _, grads = step(params, pdf, True)
+    for name, value in params.items():
+        flat = value.ravel()
+        for i in range(0, flat.size, max(1, flat.size // 7)):
+            old = flat[i]
+            flat[i] = old + 1e-6
+            up = step(params, pdf, False)[1]
+            flat[i] = old - 1e-6
+            down = step(params, pdf, False)[1]
+            flat[i] = old
+            assert grads[name].ravel()[i] == pytest.approx((up - down) / 2e-6, rel=1e-4, abs=1e-6)
+
+
+@pytest.mark.parametrize("name", ["train_wide_deep_ctr", "train_wide_deep_crossed_ctr"])
+def test_trained_wide_deep_beats_chance(spark, sf0001, name):
+    data = sf0001.replace("sf0.001", "sf0.1")
+    scored = getattr(cj, name)(spark, data)
+    metrics = cj.evaluate_scores(scored, cj.assemble_features(spark, data))
+    assert metrics["auc"] >= 0.65
