@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinis.llm.common import documents, id_and_text, with_blocks
-from affinis.llm.words import mix, text_bytes, word_hashes
+from affinis.llm.words import distinct, mix, text_bytes, word_hashes
 
 TERM_BITS = 22
 #: A term is in the band if it stands in at least so many documents, and in at most this share of them.
@@ -42,8 +42,7 @@ _ROW = np.uint64(TERM_BITS)
 def row_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``(row, term hash)`` of the distinct terms of each text, sorted by row and term."""
     hashes, rows = word_hashes(column)
-    keys = np.sort(rows.astype(np.uint64) << _ROW | hashes >> np.uint64(64 - TERM_BITS))
-    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+    keys = distinct(rows.astype(np.uint64) << _ROW | hashes >> np.uint64(64 - TERM_BITS))
     return (keys >> _ROW).astype(np.int64), keys & _TERM
 
 

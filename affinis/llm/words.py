@@ -36,6 +36,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * np.uint64(0xA0761D6478BD642F) ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct integers."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column without nulls, and the offset at which each text starts."""
     column = column.cast(pa.large_string())
