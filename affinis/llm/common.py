@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +48,21 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, label_col: str, max_row
     return texts.join(F.broadcast(chosen), "id").dropDuplicates(["id"])
 
 
+def trained_on(sample: DataFrame, train: Callable[[list[str], np.ndarray], object]) -> object:
+    """What ``train`` makes of the texts and labels of a bounded sample, in one task on an executor."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            labels += batch.column("label").to_pylist()
+        if texts:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(texts, np.array(labels)))], pa.binary())], ["model"])
+
+    found = (sample.select("id", "text", "label").repartition(1).sortWithinPartitions("id")
+             .mapInArrow(run, "model binary").first())
+    return pickle.loads(found["model"]) if found else train([], np.zeros(0))
+
+
 def with_blocks(df: DataFrame, id_col: str = "id", text_col: str = "text") -> tuple[DataFrame, int]:
     """Attach ``block``, which numbers contiguous id ranges of about equal row count; and their number.
 

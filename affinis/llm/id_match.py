@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinis.llm.common import documents, id_and_text, with_blocks
-from affinis.llm.words import distinct, mix, text_bytes, word_hashes
+from affinis.llm.words import distinct, mix, slices, word_hashes
 
 TERM_BITS = 22
 #: A term is in the band if it stands in at least so many documents, and in at most this share of them.
@@ -49,7 +49,9 @@ def row_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << TERM_BITS, dtype=np.int64)
     for batch in batches:
-        counts += np.bincount(row_terms(batch.column(0))[1].astype(np.int64), minlength=1 << TERM_BITS)
+        for texts in slices(batch.column(0), 8 << 20):
+            terms, n = np.unique_counts(row_terms(texts)[1].astype(np.int32))
+            counts[terms] += n
     found = np.flatnonzero(counts)
     for part in np.array_split(found, len(found) // 100_000 + 1):
         yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["term", "n"])
@@ -143,7 +145,7 @@ def fingerprints(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = as_text(subset_hashes(batch.column("text"), shared.value))
+            found = [f for texts in slices(batch.column("text")) for f in as_text(subset_hashes(texts, shared.value))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.string())], ["id", "fingerprint"])
 
     return texts.mapInArrow(run, "id long, fingerprint string")
@@ -178,7 +180,10 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None  # the last row, until its successor arrives
         for batch in batches:
-            for some in _slices(batch):
+            at = 0
+            for texts in slices(batch.column("text")):
+                some = batch.slice(at, len(texts))
+                at += len(texts)
                 rows = some if waiting is None else pa.concat_batches([waiting, some])
                 guests = rows.column("guest").to_numpy()
                 own = int(len(guests) - guests.sum())
@@ -191,16 +196,6 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, _EDIT_COLUMNS)
 
 
-def _slices(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of a batch with about ``size`` bytes of text at a time."""
-    _, offsets = text_bytes(batch.column("text"))
-    at = 0
-    while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
-        yield batch.slice(at, to - at)
-        at = to
-
-
 def _compared(rows: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
     """All rows but the last, each compared with its edited copy and with the row after it."""
     texts = rows.column("text").to_pylist()

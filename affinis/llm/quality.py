@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinis.llm.common import documents, fold_of, id_and_text, labelled_sample
-from affinis.llm.words import text_bytes, word_hashes
+from affinis.llm.common import documents, fold_of, id_and_text, labelled_sample, trained_on
+from affinis.llm.words import slices, text_bytes, word_hashes
 from affinis.sources.tables import read_table
 
 #: Labelled documents that the vote draws on at most.
@@ -29,6 +29,7 @@ NEIGHBOURS = 15
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 5, 0
 BLOCK_TEXTS = 256
+_ROUNDS = 12
 
 #: Characters told apart: all others fall into the last class.
 _CLASSES = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".", ",", "!?",
@@ -83,8 +84,8 @@ class Neighbours:
         if not len(self.labels):
             return np.full(len(column), 0.5)
         out = [np.zeros(0)]
-        for at in range(0, len(column), BLOCK_TEXTS):
-            cosine = self.vectors_of(column.slice(at, BLOCK_TEXTS)) @ self.vectors.T
+        for texts in slices(column, most=BLOCK_TEXTS):
+            cosine = self.vectors_of(texts) @ self.vectors.T
             k = min(neighbours, cosine.shape[1])
             nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
             votes = np.maximum(np.take_along_axis(cosine, nearest, axis=1), 1e-6) ** 8
@@ -93,8 +94,11 @@ class Neighbours:
 
 
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    share = counts / np.maximum(counts[:, :_TRIPLES].sum(1, keepdims=True), 1)
-    return np.sqrt(share) * weights
+    """Turn a table of counts, in place, into weighted square roots of shares."""
+    counts /= np.maximum(counts[:, :_TRIPLES].sum(1, keepdims=True), 1)
+    np.sqrt(counts, out=counts)
+    counts *= weights
+    return counts
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -106,21 +110,19 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = DIMENSIONS) ->
     column = pa.array(texts, pa.large_string())
     if not texts:
         return Neighbours(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1)), np.zeros(0))
-    counts = np.concatenate([term_counts(column.slice(at, BLOCK_TEXTS)) for at in range(0, len(texts), BLOCK_TEXTS)])
+    counts = np.concatenate([term_counts(some) for some in slices(column, most=BLOCK_TEXTS)])
     weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + np.float32(1)
     table = _weighted(counts, weights)
-    spread, axes = np.linalg.eigh(table.T @ table) if len(texts) > TERMS else (None, None)
-    if axes is None:  # fewer texts than terms: the smaller product has the same singular values
-        spread, left = np.linalg.eigh(table @ table.T)
-        axes = table.T @ (left / np.sqrt(np.maximum(spread, 1e-9)))
-    axes = np.ascontiguousarray(axes[:, ::-1][:, :dimensions], dtype=np.float32)
+    axes = np.random.default_rng(0).standard_normal((TERMS, dimensions)).astype(np.float32)
+    for _ in range(_ROUNDS):  # subspace iteration towards the largest singular directions
+        axes = np.linalg.qr(table.T @ (table @ axes))[0]
     return Neighbours(weights, axes, _unit(table @ axes), np.asarray(labels, dtype=np.float64))
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int = TRAINING_ROWS) -> Neighbours:
     """Take at most ``max_rows`` labelled documents whose ``id`` satisfies ``usable`` as voters."""
-    sample = labelled_sample(id_and_text(docs), labels, "quality", max_rows, usable).orderBy("id").toArrow()
-    return train(sample["text"].to_pylist(), sample["label"].to_numpy())
+    sample = labelled_sample(id_and_text(docs), labels, "quality", max_rows, usable)
+    return trained_on(sample, train)
 
 
 def with_scores(docs: DataFrame, voters: Neighbours, score_col: str = "score") -> DataFrame:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinis.llm.common import documents, fold_of, id_and_text, labelled_sample
-from affinis.llm.words import distinct, mix, word_hashes
+from affinis.llm.common import documents, fold_of, id_and_text, labelled_sample, trained_on
+from affinis.llm.words import distinct, mix, slices, word_hashes
 from affinis.sources.tables import read_table
 
 FEATURE_BITS = 20
@@ -31,6 +31,7 @@ EPOCHS = 3
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 5.0, 1.0
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
+_TEXTS_AT_ONCE = 256
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,11 +62,26 @@ class SparseModel:
         """Probability of label 1 for each text; a feature counts once however often it occurs."""
         dense = np.zeros(1 << FEATURE_BITS)
         dense[self.features] = self.weights
-        rows, found = features(column)
-        known = dense[found] != 0
-        keys = distinct(rows[known] << FEATURE_BITS | found[known])
-        sums = np.bincount(keys >> FEATURE_BITS, dense[keys & (1 << FEATURE_BITS) - 1], minlength=len(column))
-        return _probability(sums + self.bias)
+        sums = [np.zeros(0)]
+        for texts in slices(column):
+            rows, found = features(texts)
+            known = dense[found] != 0
+            keys = distinct(rows[known] << FEATURE_BITS | found[known])
+            sums.append(np.bincount(keys >> FEATURE_BITS, dense[keys & (1 << FEATURE_BITS) - 1], minlength=len(texts)))
+        return _probability(np.concatenate(sums) + self.bias)
+
+
+def _features_by_text(column: pa.Array) -> list[np.ndarray]:
+    """The distinct features of each text."""
+    rows, found = features(column)
+    keys = distinct(rows << FEATURE_BITS | found)
+    ends = np.searchsorted(keys >> FEATURE_BITS, np.arange(1, len(column)))
+    return np.split((keys & (1 << FEATURE_BITS) - 1).astype(np.int32), ends)
+
+
+def _joined(parts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    for at in range(0, len(parts), _TEXTS_AT_ONCE):
+        yield np.concatenate(parts[at:at + _TEXTS_AT_ONCE])
 
 
 def train(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS) -> SparseModel:
@@ -79,11 +95,9 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS) -> SparseM
         shrunk = np.sign(z[of]) * L1 - z[of]
         return np.where(np.abs(z[of]) <= L1, 0.0, shrunk / ((BETA + np.sqrt(n[of])) / ALPHA + L2))
 
-    rows, found = features(pa.array(texts, pa.large_string()))
-    keys = distinct(rows << FEATURE_BITS | found)
-    found = keys & (1 << FEATURE_BITS) - 1
-    keys = keys[np.bincount(found, minlength=1 << FEATURE_BITS)[found] >= MIN_TEXTS]
-    own = np.split(keys & (1 << FEATURE_BITS) - 1, np.searchsorted(keys >> FEATURE_BITS, np.arange(1, len(texts))))
+    own = [part for some in slices(pa.array(texts, pa.large_string())) for part in _features_by_text(some)]
+    spread = sum((np.bincount(part, minlength=1 << FEATURE_BITS) for part in _joined(own)), np.zeros(1 << FEATURE_BITS, int))
+    own = [part[spread[part] >= MIN_TEXTS] for part in own]
     for epoch in range(epochs):
         for k in np.random.default_rng(epoch).permutation(len(texts)):
             at = own[k]
@@ -101,8 +115,8 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS) -> SparseM
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int = TRAINING_ROWS) -> SparseModel:
     """Train on at most ``max_rows`` labelled documents whose ``id`` satisfies ``usable``."""
-    sample = labelled_sample(id_and_text(docs), labels, "toxic", max_rows, usable).orderBy("id").toArrow()
-    return train(sample["text"].to_pylist(), sample["label"].to_numpy())
+    sample = labelled_sample(id_and_text(docs), labels, "toxic", max_rows, usable)
+    return trained_on(sample, train)
 
 
 def with_scores(docs: DataFrame, model: SparseModel, score_col: str = "score") -> DataFrame:

@@ -51,6 +51,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(column: pa.Array, size: int = 2 << 20, most: int = 1 << 30) -> Iterator[pa.Array]:
+    """Consecutive parts of a text column with about ``size`` bytes and at most ``most`` texts each."""
+    _, offsets = text_bytes(column)
+    at = 0
+    while at < len(column):
+        to = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
+        to = min(max(at + 1, to), at + most, len(column))
+        yield column.slice(at, to - at)
+        at = to
+
+
 def _segments(word: np.ndarray) -> Iterator[tuple[int, int]]:
     """Byte ranges of bounded length that cut no word, unless a single word is longer."""
     at, end = 0, len(word)
