@@ -1,15 +1,13 @@
 """Per-key ordered operators that stay balanced when one key holds a large share of the rows.
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task.  With power-law
-activity a single user or hub can hold a third of a table, so these operators first find the
-hot keys (a partial aggregate plus a bounded top list) and route them through a path that
-splits each hot key over many tasks:
+activity a single user or hub can hold a third of a table.  Here all rows are range-partitioned
+on ``(key, order...)``, so a large key spans as many tasks as it needs.  Rows are positioned within
+their task, and keys that span several tasks are stitched by a table of their pieces.  That table
+has fewer rows than there are tasks.
 
-* rows of ordinary keys use an ordinary per-key window;
-* rows of hot keys are range-partitioned on ``(key, order...)`` so one key spans many tasks,
-  positioned within each task, and the tasks are stitched with a tiny per-task offset table.
-
-Both paths give exactly the same positions as a single global sort.
+Range bounds are sampled anew each time a plan runs.  The partitioned rows are therefore
+materialised once, and both the rows and the table of pieces are read from that copy.
 """
 
 from __future__ import annotations
@@ -19,124 +17,75 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with more rows than this is sequenced on the split path.
-DEFAULT_HOT_ROWS = 2_000_000
-# At most this many keys go on the split path; the list is broadcast, so it must stay bounded.
-DEFAULT_MAX_HOT_KEYS = 10_000
+from affinis.session import cut_lineage
 
 
 def _cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
-             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows; at most ``max_keys`` of them (largest first).
-
-    The count is a partial (map-side) aggregate, so a hot key costs one small row per task.
-    The limit is what bounds the broadcast; keys past it stay on the ordinary path, which is
-    still exact, only less balanced.
-    """
-    return (df.groupBy(key).count()
-            .where(F.col("count") > F.lit(hot_rows))
-            .orderBy(F.col("count").desc(), F.col(key))
-            .limit(max_keys)
-            .select(key))
+def _pieces(df: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+    """The rows in range partitions, each labelled with its partition in ``_task``."""
+    num = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(df.repartitionByRange(num, F.col(key), *_cols(order))
+                       .withColumn("_task", F.spark_partition_id()))
 
 
-def _split_hot(df: DataFrame, key: str, hot_rows: int, max_keys: int):
-    hot = F.broadcast(hot_keys(df, key, hot_rows, max_keys))
-    cold_rows = df.join(hot, key, "left_anti")
-    hot_rows_df = df.join(hot, key, "left_semi")
-    return cold_rows, hot_rows_df
+def _stitch(local: DataFrame, pieces: DataFrame, key: str, carried: str) -> DataFrame:
+    """Attach ``carried`` to the rows of the pieces that have it, null to all others."""
+    side = pieces.select(F.col(key).alias("_k"), F.col("_task").alias("_t"), carried)
+    return (local.join(F.broadcast(side), F.col(key).eqNullSafe(F.col("_k"))
+                       & (F.col("_task") == F.col("_t")), "left").drop("_k", "_t"))
 
 
-def _running_split(df: DataFrame, key: str, order: Sequence[str | Column], out: str,
-                   value: str | None) -> DataFrame:
-    """Running count (``value`` None, 0-based) or inclusive running sum of ``value`` within
-    ``key``, for keys spread over many tasks by a range partitioning."""
-    num = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(num, F.col(key), *_cols(order))
-              .withColumn("_task", F.spark_partition_id()))
-    w_local = (Window.partitionBy(key, "_task").orderBy(*_cols(order))
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if value is None:
-        local = ranged.withColumn("_local", F.row_number().over(
-            Window.partitionBy(key, "_task").orderBy(*_cols(order))) - 1)
-        per_task = local.groupBy(key, "_task").agg(F.count(F.lit(1)).alias("_n"))
-    else:
-        local = ranged.withColumn("_local", F.sum(value).over(w_local))
-        per_task = local.groupBy(key, "_task").agg(F.sum(value).alias("_n"))
-    offsets = per_task.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(key).orderBy("_task")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.select(key, "_task", "_offset"), [key, "_task"])
-            .withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_task", "_local", "_offset"))
-
-
-def _positions_split(df: DataFrame, key: str, order: Sequence[str | Column], pos: str) -> DataFrame:
-    return _running_split(df, key, order, pos, None)
-
-
-def running_total(df: DataFrame, key: str, order: Sequence[str | Column], value: str, out: str,
-                  hot_rows: int = DEFAULT_HOT_ROWS,
-                  max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+def running_total(df: DataFrame, key: str, order: Sequence[str | Column], value: str,
+                  out: str) -> DataFrame:
     """Attach ``out``, the sum of ``value`` over rows of the same ``key`` up to this row."""
-    cold, hot = _split_hot(df, key, hot_rows, max_keys)
-    w = (Window.partitionBy(key).orderBy(*_cols(order))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cold_sum = cold.withColumn(out, F.sum(value).over(w))
-    return cold_sum.unionByName(_running_split(hot, key, order, out, value))
-
-
-def with_position(df: DataFrame, key: str, order: Sequence[str | Column], pos: str = "pos",
-                  hot_rows: int = DEFAULT_HOT_ROWS,
-                  max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    rows = _pieces(df, key, order)
+    within = (Window.partitionBy(key, "_task").orderBy(*_cols(order))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = (Window.partitionBy(key).orderBy("_task")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    pieces = (rows.groupBy(key, "_task").agg(F.sum(value).alias("_sum"))
+              .withColumn("_before", F.sum("_sum").over(earlier)).where("_before is not null"))
+    total = F.coalesce(F.col("_local") + F.col("_before"), F.col("_local"), F.col("_before"))
+    return (_stitch(rows.withColumn("_local", F.sum(value).over(within)), pieces, key, "_before")
+            .withColumn(out, total).drop("_task", "_local", "_before"))
+
+
+def with_position(df: DataFrame, key: str, order: Sequence[str | Column], pos: str = "pos") -> DataFrame:
     """Attach ``pos``, the 0-based rank of each row within ``key`` under ``order``.
 
     ``order`` must be a total order within a key for the result to be deterministic.
     """
-    cold, hot = _split_hot(df, key, hot_rows, max_keys)
-    w = Window.partitionBy(key).orderBy(*_cols(order))
-    cold_pos = cold.withColumn(pos, F.row_number().over(w) - 1)
-    return cold_pos.unionByName(_positions_split(hot, key, order, pos))
+    counted = running_total(df.withColumn("_one", F.lit(1)), key, order, "_one", pos)
+    return counted.withColumn(pos, F.col(pos) - 1).drop("_one")
 
 
 def next_in_order(df: DataFrame, key: str, order: Sequence[str | Column], value: str,
-                  next_name: str, hot_rows: int = DEFAULT_HOT_ROWS,
-                  max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                  next_name: str) -> DataFrame:
     """Attach the ``value`` of the following row within the same ``key`` (null for the last).
 
-    Ties in ``order`` are broken arbitrarily but consistently; callers that need a fixed
-    result pass a total order.
+    Ties in ``order`` are broken arbitrarily; callers that need a fixed result pass a total order.
     """
-    cold, hot = _split_hot(df, key, hot_rows, max_keys)
-    w = Window.partitionBy(key).orderBy(*_cols(order))
-    cold_next = cold.withColumn(next_name, F.lead(value).over(w))
-    hot_pos = _positions_split(hot, key, order, "_pos")
-    following = hot_pos.select(F.col(key).alias("_k"), (F.col("_pos") - 1).alias("_p"),
-                               F.col(value).alias(next_name))
-    hot_next = (hot_pos.join(following, (F.col(key) == F.col("_k")) & (F.col("_pos") == F.col("_p")),
-                             "left")
-                .drop("_k", "_p", "_pos"))
-    return cold_next.unionByName(hot_next)
+    rows = _pieces(df, key, order)
+    within = Window.partitionBy(key, "_task").orderBy(*_cols(order))
+    local = (rows.withColumn("_in_task", F.lead(F.struct(value)).over(within)))
+    firsts = rows.withColumn("_n", F.row_number().over(within)).where("_n = 1")
+    pieces = firsts.withColumn("_over_tasks", F.lead(F.struct(value)).over(
+        Window.partitionBy(key).orderBy("_task"))).where("_over_tasks is not null")
+    following = F.coalesce(F.col("_in_task"), F.col("_over_tasks"))
+    return (_stitch(local, pieces, key, "_over_tasks")
+            .withColumn(next_name, following.getField(value)).drop("_task", "_in_task", "_over_tasks"))
 
 
 def global_position(df: DataFrame, order: Sequence[str | Column], out: str = "position") -> DataFrame:
-    """1-based position of every row under a total ``order``, without a single-task sort.
-
-    The table is range-partitioned on the order, rows are numbered within each task, and
-    each task's offset is the row count of the tasks before it (one row per task).
-    """
-    keyed = df.withColumn("_all", F.lit(0))
-    ranked = _running_split(keyed, "_all", order, out, None)
+    """1-based position of every row under a total ``order``, without a single-task sort."""
+    ranked = with_position(df.withColumn("_all", F.lit(0)), "_all", order, out)
     return ranked.withColumn(out, F.col(out) + 1).drop("_all")
 
 
 def global_running_total(df: DataFrame, order: Sequence[str | Column], value: str,
                          out: str) -> DataFrame:
     """Inclusive running sum of ``value`` over all rows under a total ``order``, distributed."""
-    keyed = df.withColumn("_all", F.lit(0))
-    return _running_split(keyed, "_all", order, out, value).drop("_all")
+    return running_total(df.withColumn("_all", F.lit(0)), "_all", order, value, out).drop("_all")
