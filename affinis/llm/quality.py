@@ -80,7 +80,10 @@ class Neighbours:
         return _unit(_weighted(term_counts(column), self.weights) @ self.axes)
 
     def score(self, column: pa.Array, neighbours: int = NEIGHBOURS) -> np.ndarray:
-        """Similarity-weighted share of label 1 among each text's nearest labelled documents."""
+        """Similarity-weighted share of label 1 among each text's nearest labelled documents.
+
+        A text that resembles none of them, such as an empty one, gets their overall share.
+        """
         if not len(self.labels):
             return np.full(len(column), 0.5)
         out = [np.zeros(0)]
@@ -88,8 +91,10 @@ class Neighbours:
             cosine = self.vectors_of(texts) @ self.vectors.T
             k = min(neighbours, cosine.shape[1])
             nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-            votes = np.maximum(np.take_along_axis(cosine, nearest, axis=1), 1e-6) ** 8
-            out.append((votes * self.labels[nearest]).sum(1) / votes.sum(1))
+            similar = np.maximum(np.take_along_axis(cosine, nearest, axis=1), 1e-3).astype(np.float64)
+            votes = similar ** 8
+            share = (votes * self.labels[nearest]).sum(1) / votes.sum(1)
+            out.append(np.where(similar.max(axis=1) > 1e-3, share, self.labels.mean()))
         return np.clip(np.concatenate(out), 0, 1)
 
 
