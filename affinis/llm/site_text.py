@@ -134,14 +134,17 @@ def _kept(element: Element, in_article: bool) -> bool:
 
 
 def template_candidates(root: Element) -> Iterator[tuple[int, int]]:
-    """``(subtree hash, hash of its parent)`` of all elements that a site's template may consist of."""
+    """``(subtree hash, hash of its parent)`` of all blocks that a site's template may consist of.
+
+    Inline elements and line breaks recur within running text and are no blocks.
+    """
     stack = [(root, False)]
     while stack:
         element, in_article = stack.pop()
         in_article = in_article or element.tag in ("article", "main")
         for child in element.children:
             if isinstance(child, Element) and _kept(child, in_article):
-                if not (in_article and child.tag in _PROSE) and child.tag not in ("html", "body", "article", "main"):
+                if child.tag in _BLOCKS and not (in_article and child.tag in _PROSE) and child.tag not in ("html", "body", "article", "main"):
                     yield child.digest, element.digest
                 stack.append((child, in_article))
 
