@@ -22,6 +22,8 @@ from affinis.sources.tables import read_table
 
 #: A subtree is template if it stands in so many surroundings, and on at least this share of the host's pages.
 MIN_PAGES, MIN_SHARE = 3, 0.05
+#: Parts that the pages of each host are dealt into when they meet its templates.
+HOST_PARTS = 64
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -231,7 +233,10 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN
                 [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()),
                  pa.array([len(t) for t in found], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return own.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    # A host may hold a large share of all pages, so its pages are dealt over several parts of the join.
+    own = own.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return own.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "template").mapInArrow(
         texts, "page_id long, url string, text string, n_chars long")
 
 
