@@ -76,13 +76,13 @@ def _segments(word: np.ndarray) -> Iterator[tuple[int, int]]:
         at = to
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``(hash, row)`` of every word in a text column without nulls, in reading order."""
+def located_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(hash, first byte, end byte)`` of every word in a text column without nulls, in reading order."""
     data, offsets = text_bytes(column)
     word = _IS_WORD[data]
     first = np.zeros(len(data) + 1, dtype=bool)
     first[offsets] = True
-    hashes, places = [], []
+    hashes, places, stops = [], [], []
     for a, b in _segments(word):
         inside, begins = word[a:b], first[a:b]
         before = np.empty(b - a, dtype=bool)
@@ -95,6 +95,13 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum((_FOLD[data[a:b]] + np.uint64(1)) * _POWERS[:b - a], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * _INVERSE[starts]))
         places.append(starts + a)
+        stops.append(ends + a)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(hashes), np.searchsorted(offsets, np.concatenate(places), side="right") - 1
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(places), np.concatenate(stops)
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``(hash, row)`` of every word in a text column without nulls, in reading order."""
+    hashes, places, _ = located_words(column)
+    return hashes, np.searchsorted(text_bytes(column)[1], places, side="right") - 1
