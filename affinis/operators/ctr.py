@@ -69,9 +69,10 @@ def score(samples: DataFrame, params: dict, kind: str, features: str = "features
           keep: tuple[str, ...] = ("line_no",), extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus ``score``: the click probability of each row under ``params``.
 
-    ``kind`` is 'mlp', 'wide_deep' (wide side over the 7 dense numbers), 'wide_deep_crossed'
-    (wide side a weight per crossed bucket, column ``bucket``) or 'deepfm' (pairwise dot
-    products of the movie, user and first two genre embeddings, plus a linear part)."""
+    ``kind`` is 'mlp', 'wide_deep' (half the sum of the deep output and a linear unit over the
+    7 dense numbers), 'wide_deep_crossed' (wide side a weight per crossed bucket, column
+    ``bucket``) or 'deepfm' (weighted dot products movie-user, movie genre-user genre, movie
+    genre-user and movie-user genre, each with the first genre)."""
     p = {k: np.asarray(v, dtype=np.float64) for k, v in params.items()}
 
     def _forward(params: dict, x: np.ndarray, kind: str, extra: dict) -> np.ndarray:
@@ -86,13 +87,13 @@ def score(samples: DataFrame, params: dict, kind: str, features: str = "features
 
         logit = mlp(x, "deep_")
         if kind == "wide_deep":
-            logit = logit + x[:, :7] @ params["wide_w"] + params["wide_b"]
+            logit = 0.5 * (logit + x[:, :7] @ params["wide_w"] + params["wide_b"])
         elif kind == "wide_deep_crossed":
             logit = logit + params["cross_w"][extra["bucket"]] + params["wide_b"]
         elif kind == "deepfm":
-            fields = [x[:, 7 + 10 * f: 17 + 10 * f] for f in range(4)]
-            inter = sum((fields[a] * fields[b]).sum(axis=1) for a in range(4) for b in range(a + 1, 4))
-            logit = logit + inter + x[:, :7] @ params["wide_w"] + params["wide_b"]
+            movie, user, movie_genre, user_genre = (x[:, 7 + 10 * f: 17 + 10 * f] for f in (0, 1, 2, 5))
+            pairs = [(movie, user), (movie_genre, user_genre), (movie_genre, user), (movie, user_genre)]
+            logit = logit + sum(w * (a * b).sum(axis=1) for w, (a, b) in zip(params["dot_w"], pairs))
         return 1.0 / (1.0 + np.exp(-logit))
 
     fields = [f for f in samples.select(*keep).schema.fields]
@@ -121,7 +122,9 @@ def formula_model(kind: str, inputs: int = 107, hidden: tuple[int, ...] = (128,
     for k in range(len(sizes) - 1):
         params[f"deep_w{k + 1}"] = formula_matrix(sizes[k], sizes[k + 1], 10 + k, 0.5)
         params[f"deep_b{k + 1}"] = np.zeros(sizes[k + 1])
-    if kind in ("wide_deep", "deepfm"):
+    if kind == "deepfm":
+        params["dot_w"] = formula_matrix(4, 1, 60)[:, 0]
+    if kind == "wide_deep":
         params["wide_w"] = formula_matrix(7, 1, 40, 0.01)[:, 0]
         params["wide_b"] = np.array(0.0)
     if kind == "wide_deep_crossed":

@@ -7,7 +7,7 @@ aggregate sums the gradient per parameter index, so the shuffle is bounded by ta
 touched parameters and the driver receives one parameter-sized vector, on which it takes an
 Adam step.  The training rows are materialised once and re-read every epoch.
 
-Model inputs per row: ``x`` (7 standardised numbers), ``m`` (movie bucket or -1), ``u``
+Model inputs per row: ``x`` (7 numbers, standardised for training), ``m`` (movie bucket or -1), ``u``
 (user bucket or -1), ``g`` (8 genre indexes, -1 when unknown), ``bucket`` (crossed pair)
 and ``label``.  Unknown ids and genres use a zero vector that is not trained.
 
@@ -207,6 +207,21 @@ def train(rows: DataFrame, kind: str, hidden: tuple[int, int] = (128, 128), epoc
     return params
 
 
+def on_raw_numbers(params: dict[str, np.ndarray], kind: str, mean: np.ndarray,
+                   deviation: np.ndarray) -> dict[str, np.ndarray]:
+    """The same model for numbers that aren't standardised: mean and deviation move into the
+    weights and biases that read ``x``."""
+    if kind == "deepfm":
+        return params
+    w1 = params["W1"].copy()
+    w1[:len(mean)] /= deviation[:, None]
+    out = {**params, "W1": w1, "b1": params["b1"] - mean @ w1[:len(mean)]}
+    if kind == "wide_deep":
+        out["ww"] = params["ww"] / deviation
+        out["bw"] = params["bw"] - mean @ out["ww"]
+    return out
+
+
 def predict(rows: DataFrame, kind: str, params: dict[str, np.ndarray],
             keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """``keep`` columns plus ``score`` under trained ``params``."""

@@ -10,7 +10,7 @@ weights are a few small matrices shipped to every task, the rows stay distribute
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -119,7 +119,7 @@ def vector_sum(a: str | Column) -> Column:
 def gat_layer(edges: DataFrame, nodes: DataFrame, id_col: str, feature: str,
               weights: Sequence[np.ndarray], att_src: Sequence[np.ndarray],
               att_dst: Sequence[np.ndarray], concat: bool, activation: str | None,
-              slope: float = 0.2, out: str = "h") -> DataFrame:
+              slope: float = 0.01, out: str = "h") -> DataFrame:
     """One multi-head graph attention layer.
 
     Per head k: ``z = x W_k``; ``e_uv = leaky_relu(a_src . z_u + a_dst . z_v)``; ``alpha`` is
@@ -153,33 +153,41 @@ def gat_layer(edges: DataFrame, nodes: DataFrame, id_col: str, feature: str,
     return joined.select(id_col, h.alias(out))
 
 
-def rgcn_layer(edges: DataFrame, nodes: DataFrame, relations: Sequence[str],
-               weights: dict[str, np.ndarray], self_weight: np.ndarray,
+def rgcn_layer(edges: DataFrame, nodes: DataFrame, relations: Mapping[str, str],
+               weights: Mapping[str, np.ndarray], biases: Mapping[str, np.ndarray],
                activation: str | None, out: str = "h") -> DataFrame:
     """One relational graph convolution layer over a typed graph.
 
-    ``nodes``: ``(node_type, node_id, x)``; ``edges``: ``(src_type, src, rel, dst_type, dst)``.
-    ``h_v = x_v W_0 + sum_r mean_{u in N_r(v)} x_u W_r``, then ``activation``.  The mean per
-    (node, relation) is taken first, so each relation matrix is applied once per node.
+    ``nodes``: ``(node_type, node_id, x)``; ``edges``: ``(src_type, src, rel, dst_type, dst)``;
+    ``relations`` names the node type that each relation leads to.  For every node,
+    ``h_v = sum_r (b_r + sum_u x_u W_r / sqrt(out_r(u) * in_r(v)))`` over the relations that lead
+    to its type and the edges ``u -> v`` in them, then ``activation``.  Edges from or to unknown
+    nodes don't count.  Vectors are summed before each relation's matrix is applied.
     """
-    x = nodes.select(F.col("node_type").alias("src_type"), F.col("node_id").alias("src"),
-                     F.col("x").alias("_x"))
-    msgs = edges.join(x, ["src_type", "src"]).select("dst_type", "dst", "rel", "_x")
-    means = mean_vectors(msgs, ["dst_type", "dst", "rel"], "_x", "_m")
-    parts = [dense(nodes.select("node_type", "node_id", "x"), "x", self_weight, out="_p")
-             .select("node_type", "node_id", "_p")]
+    source = nodes.select(F.col("node_type").alias("src_type"), F.col("node_id").alias("src"), F.col("x").alias("_x"))
+    target = nodes.select(F.col("node_type").alias("dst_type"), F.col("node_id").alias("dst"))
+    known = (edges.join(source.drop("_x"), ["src_type", "src"], "left_semi")
+             .join(target, ["dst_type", "dst"], "left_semi"))
+    leaving = known.groupBy("src_type", "src", "rel").agg(F.count(F.lit(1)).alias("_out"))
+    sent = leaving.join(source, ["src_type", "src"]).select(
+        "src_type", "src", "rel", vec.scale("_x", 1.0 / F.sqrt("_out")).alias("_x"))
+    at = ["dst_type", "dst", "rel"]
+    received = sum_vectors(known.join(sent, ["src_type", "src", "rel"]), at, "_x", "_sum")
+    arriving = known.groupBy(*at).agg(F.count(F.lit(1)).alias("_in"))
+    messages = received.join(arriving, at).select(
+        "rel", F.col("dst_type").alias("node_type"), F.col("dst").alias("node_id"),
+        vec.scale("_sum", 1.0 / F.sqrt("_in")).alias("_m"))
+    size = len(next(iter(biases.values())))
+    bias = F.array_repeat(F.lit(0.0), size)
+    for kind in sorted(set(relations.values())):
+        total = sum(np.asarray(biases[r], dtype=np.float64) for r, to in relations.items() if to == kind)
+        bias = F.when(F.col("node_type") == kind, F.array(*[F.lit(float(b)) for b in total])).otherwise(bias)
+    parts = nodes.select("node_type", "node_id", bias.alias("_p"))
     for r in relations:
-        mr = means.where(F.col("rel") == r).select(
-            F.col("dst_type").alias("node_type"), F.col("dst").alias("node_id"), "_m")
-        parts.append(dense(mr, "_m", weights[r], out="_p").select("node_type", "node_id", "_p"))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    summed = sum_vectors(allp, ["node_type", "node_id"], "_p", "_h")
-    h = F.col("_h")
-    if activation == "relu":
-        h = vec.relu(h)
-    return summed.select("node_type", "node_id", h.alias(out))
+        own = messages.where(F.col("rel") == r).drop("rel")
+        parts = parts.unionByName(dense(own, "_m", weights[r], out="_p").select("node_type", "node_id", "_p"))
+    h = vec.relu("_h") if activation == "relu" else F.col("_h")
+    return sum_vectors(parts, ["node_type", "node_id"], "_p", "_h").select("node_type", "node_id", h.alias(out))
 
 
 def formula_weights(rows: int, cols: int, salt: int) -> np.ndarray:

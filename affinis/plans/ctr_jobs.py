@@ -8,12 +8,10 @@ fixed formula parameters, so the scoring path can be checked against numpy.
 from __future__ import annotations
 
 import logging
+import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,28 +78,6 @@ def score_deepfm(spark: SparkSession, data_dir: str, model: dict | None = None)
     return _score(spark, data_dir, "deepfm", model)
 
 
-def train_embedding_mlp_ctr(spark: SparkSession, data_dir: str, hidden: int = 128,
-                            iterations: int = 100, seed: int = 42) -> DataFrame:
-    """Train a 107 -> 128 -> 128 -> 2 perceptron on the 'train' samples and score the
-    'test' samples: ``line_no, score``.
-
-    Training is Spark ML's distributed L-BFGS.  Its hidden layers are sigmoid units, which
-    saturate on the unscaled numbers (years, counts), so the fitted pipeline starts with a
-    standardising stage learned from the training rows; the features handed to the model
-    stay unscaled.  ``evaluate_scores`` reports test log loss and area under the ROC curve.
-    """
-    f = assemble_features(spark, data_dir).withColumn("x", array_to_vector("features"))
-    train = f.where(F.col("split") == "train")
-    test = f.where(F.col("split") == "test")
-    mlp = MultilayerPerceptronClassifier(featuresCol="x", labelCol="label", layers=[107, hidden, hidden, 2],
-                                         maxIter=iterations, seed=seed, blockSize=256)
-    scaler = StandardScaler(inputCol="x", outputCol="x_std", withMean=True, withStd=True)
-    mlp.setFeaturesCol("x_std")
-    model = Pipeline(stages=[scaler, mlp]).fit(train)
-    scored = model.transform(test)
-    return scored.select("line_no", vector_to_array("probability")[1].alias("score"))
-
-
 def evaluate_scores(scored: DataFrame, labels: DataFrame | None = None) -> dict:
     """Log loss and area under the ROC curve of ``score`` against ``label`` (joined from
     ``labels`` on ``line_no`` when given)."""
@@ -117,25 +93,15 @@ def evaluate_scores(scored: DataFrame, labels: DataFrame | None = None) -> dict:
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs of every valid sample for :mod:`affinis.operators.ctr_training`: the 7
-    numbers standardised with the 'train' rows' mean and deviation, movie and user buckets
-    (-1 outside their tables), eight genre indexes, the crossed bucket, label and split.
-    Materialised in the checkpoint folder, since every training epoch re-reads it."""
-    s = samples_with_split(spark, data_dir)
-    train = s.where(F.col("split") == "train")
-    moments = train.agg(*[F.avg(c).alias(f"m_{c}") for c in smp.DOUBLE_FIELDS],
-                        *[F.stddev_pop(c).alias(f"s_{c}") for c in smp.DOUBLE_FIELDS]).first()
-
-    def std(c):
-        sd = moments[f"s_{c}"] or 1.0
-        return (F.coalesce(F.col(c).cast("double"), F.lit(moments[f"m_{c}"] or 0.0))
-                - F.lit(moments[f"m_{c}"] or 0.0)) / F.lit(sd if sd > 0 else 1.0)
-
+    numbers as they are, movie and user buckets (-1 outside their tables), eight genre indexes,
+    the crossed bucket, label and split.  Materialised in the checkpoint folder, since every
+    training epoch re-reads it."""
     def bucket_or_missing(c, n):
         return F.when((F.col(c) >= 0) & (F.col(c) < n), F.col(c)).otherwise(F.lit(-1)).cast("long")
 
-    rows = s.select(
+    rows = samples_with_split(spark, data_dir).select(
         "line_no", "split", F.col("label").cast("double").alias("label"),
-        F.array(*[std(c) for c in smp.DOUBLE_FIELDS]).alias("x"),
+        F.array(*[F.col(c).cast("double") for c in smp.DOUBLE_FIELDS]).alias("x"),
         bucket_or_missing("movieId", MOVIE_BUCKETS).alias("m"),
         bucket_or_missing("userId", USER_BUCKETS).alias("u"),
         F.array(*[vocab_position(c).cast("long") for c in GENRE_ORDER]).alias("g"),
@@ -143,18 +109,38 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(rows)
 
 
+def _moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and deviation of each number in ``x``.  One that doesn't vary has an infinite deviation,
+    which takes it out of the model."""
+    numbers = range(len(smp.DOUBLE_FIELDS))
+    found = rows.agg(*[F.avg(F.col("x")[k]) for k in numbers], *[F.stddev_pop(F.col("x")[k]) for k in numbers]).first()
+    return np.array([m or 0.0 for m in found[:len(numbers)]]), np.array([s or math.inf for s in found[len(numbers):]])
+
+
 def _train_and_score(spark: SparkSession, data_dir: str, kind: str, hidden: tuple[int, int],
                      epochs: int, lr: float, seed: int, l2: float = 1e-3) -> DataFrame:
     rows = training_rows(spark, data_dir)
-    params = ctr_training.train(rows.where(F.col("split") == "train"), kind, hidden, epochs, lr,
-                                 seed, l2)
-    test = rows.where(F.col("split") == "test")
-    scored = ctr_training.predict(test, kind, params, keep=("line_no", "label"))
+    train = rows.where(F.col("split") == "train")
+    mean, deviation = _moments(train)
+    filled = F.array(*[F.coalesce(F.col("x")[k], F.lit(float(m))) for k, m in enumerate(mean)])
+    standard = F.array(*[(filled[k] - float(m)) / float(s) for k, (m, s) in enumerate(zip(mean, deviation))])
+    params = ctr_training.train(train.withColumn("x", standard), kind, hidden, epochs, lr, seed, l2)
+    test = rows.where(F.col("split") == "test").withColumn("x", filled)
+    scored = ctr_training.predict(test, kind, ctr_training.on_raw_numbers(params, kind, mean, deviation),
+                                  keep=("line_no", "label"))
     metrics = evaluate_scores(scored)
-    _log.info("%s test log loss %.4f, area under ROC %.4f", kind, metrics["log_loss"], metrics["auc"])
+    _log.info("%s test log loss %s, area under ROC %s", kind, metrics["log_loss"], metrics["auc"])
     return scored.select("line_no", "score")
 
 
+def train_embedding_mlp_ctr(spark: SparkSession, data_dir: str, epochs: int = 30, lr: float = 0.005,
+                            seed: int = 42) -> DataFrame:
+    """Click model of learned embeddings and two ReLU layers, trained on 'train' samples; scores
+    of the 'test' samples.  Test log loss and area under the ROC curve are logged.  Without
+    training samples the scores are those of the initial weights."""
+    return _train_and_score(spark, data_dir, "mlp", (128, 128), epochs, lr, seed)
+
+
 def train_wide_deep_ctr(spark: SparkSession, data_dir: str, epochs: int = 30, lr: float = 0.005,
                         seed: int = 42) -> DataFrame:
     """Wide-and-deep click model (wide unit over the numbers, ``0.5 * (wide + deep)``)

@@ -1,6 +1,7 @@
 """Click-model features and scorers against numpy, and training quality on held-out rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from affinis.operators import ctr
@@ -30,13 +31,15 @@ def test_scores_match_numpy(spark, feats, kind):
     h = np.maximum(h @ params["deep_w2"] + params["deep_b2"], 0)
     logit = (h @ params["deep_w3"] + params["deep_b3"])[:, 0]
     if kind == "wide_deep":
-        logit += x[:, :7] @ params["wide_w"] + params["wide_b"]
+        logit = (logit + x[:, :7] @ params["wide_w"] + params["wide_b"]) / 2
     if kind == "wide_deep_crossed":
         logit += params["cross_w"][[r["bucket"] for r in rows]] + params["wide_b"]
     if kind == "deepfm":
-        f = [x[:, 7 + 10 * i: 17 + 10 * i] for i in range(4)]
-        logit += sum((f[a] * f[b]).sum(axis=1) for a in range(4) for b in range(a + 1, 4))
-        logit += x[:, :7] @ params["wide_w"] + params["wide_b"]
+        names = ["movie", "user", *cj.GENRE_ORDER]
+        f = {name: x[:, 7 + 10 * i: 17 + 10 * i] for i, name in enumerate(names)}
+        dots = [np.einsum("ij,ij->i", f[a], f[b]) for a, b in [
+            ("movie", "user"), ("movieGenre1", "userGenre1"), ("movieGenre1", "user"), ("movie", "userGenre1")]]
+        logit += np.stack(dots, axis=1) @ params["dot_w"]
     want = 1 / (1 + np.exp(-logit))
     for r, w in zip(rows, want):
         assert got[r["line_no"]] == pytest.approx(w, rel=1e-9, abs=1e-12)
@@ -44,16 +47,33 @@ def test_scores_match_numpy(spark, feats, kind):
 
 def test_training_beats_chance_on_held_out_rows(spark, sf0001):
     data = sf0001.replace("sf0.001", "sf0.1")
-    scored = cj.train_embedding_mlp_ctr(spark, data, iterations=60)
+    scored = cj.train_embedding_mlp_ctr(spark, data)
     labels = cj.assemble_features(spark, data)
     metrics = cj.evaluate_scores(scored, labels)
     assert metrics["auc"] >= 0.65
 
 
+def test_every_test_sample_is_scored_without_training_samples(spark, sf001):
+    splits = {r["split"]: r["count"] for r in cj.assemble_features(spark, sf001).groupBy("split").count().collect()}
+    scores = [r["score"] for r in cj.train_embedding_mlp_ctr(spark, sf001, epochs=2).collect()]
+    assert len(scores) == splits["test"] and all(0 < s < 1 for s in scores)
+
+
+@pytest.mark.parametrize("kind", ["mlp", "wide_deep"])
+def test_finished_models_take_raw_numbers(kind):
+    from affinis.operators import ctr_training as ct
+    rng = np.random.default_rng(2)
+    raw, mean, deviation = rng.normal(50, 9, (5, 7)), rng.normal(50, 3, 7), rng.uniform(1, 9, 7)
+    # Made-up model inputs for the test.
+    rows = pd.DataFrame({"x": list(raw), "m": 1, "u": 2, "g": [np.arange(8)] * 5, "bucket": 3, "label": 1.0})
+    params = ct.initial_params(ct.layout(kind, (5, 4)), 1)
+    step = ct.make_model(kind)
+    want = step(params, rows.assign(x=list((raw - mean) / deviation)), False)[0]
+    assert np.allclose(step(ct.on_raw_numbers(params, kind, mean, deviation), rows, False)[0], want)
+
+
 @pytest.mark.parametrize("kind", ["mlp", "wide_deep", "wide_deep_crossed", "deepfm"])
 def test_trainer_gradients_match_finite_differences(kind):
-    import pandas as pd
-
     from affinis.operators import ctr_training as ct
     rng = np.random.default_rng(0)
     n = 6

@@ -5,7 +5,7 @@ import pytest
 
 from affinis.operators import graph_algorithms as ga
 from affinis.plans import follower_jobs as fj
-from conftest import assert_same, rows_of, sql_rows
+from comparison import assert_same, rows_of, sql_rows
 
 EXACT = ["out_degrees", "build_graph_with_defaults", "graph_counts", "triplet_facts",
          "canonical_edges", "edges_to_matrix", "matrix_to_edges", "edge_softmax",

@@ -1,12 +1,14 @@
 """Graph-network jobs against DuckDB, and GAT / R-GCN forward passes against numpy."""
 
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pytest
 
 from affinis.operators import gnn
 from affinis.plans import gnn_jobs as gj
-from conftest import assert_same
+from comparison import assert_same
 
 EXACT = ["reset_self_loops", "graph_conv", "attention_aggregate", "masked_loss", "typed_graph"]
 
@@ -54,12 +56,12 @@ def test_gat_forward_matches_numpy(spark, sf0001):
     heads = []
     for k in range(2):
         z = x @ w["w1"][k]
-        s = _leaky(z[src] @ w["a1_src"][k] + z[dst] @ w["a1_dst"][k], 0.2)
+        s = _leaky(z[src] @ w["a1_src"][k] + z[dst] @ w["a1_dst"][k], 0.01)
         heads.append(_softmax_aggregate(z, src, dst, s, len(ids)))
     h1 = np.concatenate(heads, axis=1)
     h1 = np.where(h1 > 0, h1, np.expm1(np.minimum(h1, 0)))
     z2 = h1 @ w["w2"][0]
-    s2 = _leaky(z2[src] @ w["a2_src"][0] + z2[dst] @ w["a2_dst"][0], 0.2)
+    s2 = _leaky(z2[src] @ w["a2_src"][0] + z2[dst] @ w["a2_dst"][0], 0.01)
     want = _softmax_aggregate(z2, src, dst, s2, len(ids))
     got = {r["paper_id"]: r["logits"] for r in gj.gat_forward(spark, sf0001).collect()}
     assert len(got) == len(ids)
@@ -78,18 +80,17 @@ def test_rgcn_layer_matches_numpy(spark):
          ("user", 1, "clicks", "movie", 1), ("user", 1, "clicks", "movie", 1),
          ("user", 2, "clicks", "movie", 1), ("movie", 1, "clicked-by", "user", 1)],
         "src_type string, src long, rel string, dst_type string, dst long")
-    rels = ["follows", "clicks", "clicked-by"]
+    rels = {"follows": "user", "clicks": "movie", "clicked-by": "user"}
     ws = {r: gnn.formula_weights(2, 3, i) for i, r in enumerate(rels)}
-    w0 = gnn.formula_weights(2, 3, 9)
+    bs = {r: np.arange(3.0) + i for i, r in enumerate(rels)}
     got = {(r["node_type"], r["node_id"]): r["h"]
-           for r in gnn.rgcn_layer(edges, nodes, rels, ws, w0, None).collect()}
-    x = {("user", 1): [1, 0], ("user", 2): [0, 2], ("user", 3): [1, 1],
-         ("movie", 1): [3, -1], ("movie", 2): [0.5, 0.5]}
-    x = {k: np.array(v, dtype=float) for k, v in x.items()}
-    want = {k: v @ w0 for k, v in x.items()}
-    want[("user", 2)] += np.mean([x[("user", 1)], x[("user", 3)]], axis=0) @ ws["follows"]
-    want[("movie", 1)] += np.mean([x[("user", 1)], x[("user", 1)], x[("user", 2)]], axis=0) @ ws["clicks"]
-    want[("user", 1)] += x[("movie", 1)] @ ws["clicked-by"]
+           for r in gnn.rgcn_layer(edges, nodes, rels, ws, bs, None).collect()}
+    x = {(r["node_type"], r["node_id"]): np.array(r["x"]) for r in nodes.collect()}
+    links = [((r["src_type"], r["src"]), r["rel"], (r["dst_type"], r["dst"])) for r in edges.collect()]
+    leaving, arriving = Counter((u, r) for u, r, _ in links), Counter((v, r) for _, r, v in links)
+    want = {v: sum(bs[r] for r, to in rels.items() if to == v[0]) for v in x}
+    for u, r, v in links:
+        want[v] = want[v] + x[u] @ ws[r] / np.sqrt(leaving[u, r] * arriving[v, r])
     assert set(got) == set(want)
     for k in want:
         assert np.allclose(got[k], want[k])

@@ -3,7 +3,7 @@
 import pytest
 
 from affinis.plans import ratings_jobs as rj
-from conftest import assert_same, rows_of, sql_rows
+from comparison import assert_same, rows_of, sql_rows
 
 EXACT = ["count_by", "count_by_class", "profile_columns", "drop_null_rows", "training_rows_before",
          "class_values_not_null", "top_rows", "slice_rows", "box_stats", "class_density",

@@ -7,7 +7,7 @@ import pytest
 
 from affinis.operators import samples as smp
 from affinis.plans import sample_jobs as sj
-from conftest import assert_same, rows_of, sql_rows
+from comparison import assert_same, rows_of, sql_rows
 
 EXACT = ["load_model_samples", "holdout_split", "identity_index", "vocab_index", "crossed_feature"]
 

@@ -1,7 +1,7 @@
 """Sequence and transition-graph jobs compared with DuckDB over the raw tables."""
 
 from affinis.plans import ratings_jobs as rj
-from conftest import assert_same
+from comparison import assert_same
 
 
 def test_item_transition_graph(spark, sf001):

@@ -5,7 +5,7 @@ import pytest
 
 from affinis.operators.similarity import top_k_cosine
 from affinis.plans import vector_jobs as vj
-from conftest import assert_same
+from comparison import assert_same
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])

@@ -9,7 +9,7 @@ from affinis.operators import walks
 from affinis.operators.embeddings import train_word2vec
 from affinis.operators.sampling import weighted_sample
 from affinis.plans import walk_jobs as wj
-from conftest import assert_same, rows_of, sql_rows
+from comparison import assert_same, rows_of, sql_rows
 
 
 def _within_se(counts_by_vertex, prob, min_p_value=1e-4):
