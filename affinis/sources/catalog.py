@@ -11,47 +11,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A partition value with more rows than this is written by several tasks.
-DEFAULT_ROWS_PER_FILE = 5_000_000
-# Bound on the broadcast list of such values.
-DEFAULT_MAX_HOT_PARTITIONS = 10_000
-
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
     """Create or replace (``overwrite``), append to, or leave alone (``ignore``) a table."""
     df.write.mode(mode).format("parquet").saveAsTable(name)
 
 
-def save_partitioned(df: DataFrame, name: str, by: Sequence[str], mode: str = "overwrite",
-                     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-                     max_hot: int = DEFAULT_MAX_HOT_PARTITIONS) -> None:
-    """Save as a table partitioned by ``by``; the partition columns end the table's schema.
+def _by_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows dealt to tasks by ranges of the partition columns and, within one partition, of a row hash.
 
-    Rows are shuffled on the partition columns into ``spark.sql.shuffle.partitions`` tasks,
-    so each partition value is written by one task (one file) instead of one small file per
-    input task.  A partition value holding more than ``rows_per_file`` rows would make one
-    task write all of it, so such hot values (at most ``max_hot``, found by a partial
-    aggregate) are spread over ``ceil(rows / rows_per_file)`` tasks by a row hash.
+    Small partitions are written by one task each, and a large one by as many as its share of the
+    rows asks for.
     """
-    ordered = df.select(*[c for c in df.columns if c not in by], *by)
-    spread = _spread_hot_partitions(ordered, by, rows_per_file, max_hot)
     num = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (spread.repartition(num, *by, "_salt").drop("_salt")
-     .write.mode(mode).format("parquet").partitionBy(*by).saveAsTable(name))
+    return df.repartitionByRange(num, *by, F.xxhash64(*df.columns))
 
 
-def _spread_hot_partitions(df: DataFrame, by: Sequence[str], rows_per_file: int,
-                           max_hot: int) -> DataFrame:
-    part = F.struct(*[F.col(c) for c in by])
-    hot = (df.groupBy(part.alias("_hot_part")).count()
-           .where(F.col("count") > F.lit(rows_per_file))
-           .orderBy(F.col("count").desc()).limit(max_hot)
-           .select("_hot_part", F.ceil(F.col("count") / F.lit(rows_per_file)).alias("_spread")))
-    keyed = df.withColumn("_part", part)
-    joined = keyed.join(F.broadcast(hot), keyed["_part"].eqNullSafe(hot["_hot_part"]), "left")
-    salt = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_spread")),
-                      F.lit(0))
-    return joined.withColumn("_salt", salt).drop("_part", "_hot_part", "_spread")
+def save_partitioned(df: DataFrame, name: str, by: Sequence[str], mode: str = "overwrite") -> None:
+    """Save as a table partitioned by ``by``; the partition columns end the table's schema."""
+    ordered = df.select(*[c for c in df.columns if c not in by], *by)
+    _by_partition(ordered, by).write.mode(mode).format("parquet").partitionBy(*by).saveAsTable(name)
 
 
 def _sql_literal(v) -> str:
@@ -83,4 +62,6 @@ def overwrite_partition(spark: SparkSession, df: DataFrame, name: str,
 def insert_by_position(df: DataFrame, name: str) -> None:
     """Append ``df`` to an existing table, matching columns by position (partition columns
     last); partitions are created as needed.  Fails when the table does not exist."""
-    df.write.insertInto(name, overwrite=False)
+    partitions = sum(c.isPartition for c in df.sparkSession.catalog.listColumns(name))
+    rows = _by_partition(df, df.columns[-partitions:]) if partitions else df
+    rows.write.insertInto(name, overwrite=False)
