@@ -1,17 +1,19 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element's subtree is hashed, and Spark counts for each host in how many different surroundings
-a subtree stands.  A block that recurs across many pages of its host is template and is deleted.
-Paragraphs within an article are never counted as template: articles may quote the same passage, and
-copies of a page repeat it in the same surroundings.  Menus, forms, adverts, comments and the
-like that differ from page to page are told by their tags and class names.
+Each page has a main part, the innermost container that holds most of its text.  Spark counts for each
+host with how many different main parts a block stands.  A block that recurs with many of them is
+template and is deleted.  Copies of a page have the same main part and count once, whatever menus and
+adverts they stand among.  Pages may quote the same passage, so within the main part only a block that
+most pages of the host repeat is template, and single paragraphs, headings and lists never are.  A block
+with most of a page's text always stays.  Menus, forms, adverts, comments and the like that differ from
+page to page are told by their tags and class names.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import pyarrow as pa
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 from affinis.sources.tables import read_table
 
-#: A subtree is template if it stands in so many surroundings, and on at least this share of the host's pages.
+#: A block is template if it stands with so many main parts, and on at least this share of the host's pages.
 MIN_PAGES, MIN_SHARE = 3, 0.05
+#: The same for blocks within the main part, which may be quoted passages.
+MIN_PAGES_WITHIN, MIN_SHARE_WITHIN = 6, 0.5
 #: Parts that the pages of each host are dealt into when they meet its templates.
 HOST_PARTS = 64
 
@@ -43,9 +47,12 @@ _DROPPED_NAMES = frozenset(
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice notices "
     "pagination popup promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split())
-#: Elements of running text, which no count can turn into template inside an article.
+#: Elements of running text, which no count can turn into template inside the main part.
 _PROSE = frozenset("a b blockquote br cite code dd dl dt em figcaption figure h1 h2 h3 h4 h5 h6 i li ol p pre q s small "
                    "span strong sub sup table tbody td th thead tr u ul".split())
+_INLINE = _PROSE - _BLOCKS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TABLES = frozenset("table tbody tr td".split())
 #: An element that is left open ends where one of these begins.
 _ENDS_BEFORE = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
                 "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -54,10 +61,11 @@ _ENDS_BEFORE = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
 class Element:
     """A tag with its children, which are elements and strings in page order."""
 
-    __slots__ = ("attributes", "children", "digest", "tag")
+    __slots__ = ("attributes", "children", "content", "digest", "size", "tag")
 
     def __init__(self, tag: str, attributes: str = "") -> None:
-        self.tag, self.attributes, self.children, self.digest = tag, attributes, [], 0
+        self.tag, self.attributes, self.children = tag, attributes, []
+        self.digest = self.content = self.size = 0
 
 
 def parse(page: str) -> Element:
@@ -108,17 +116,39 @@ def _closes(path: list[Element], tag: str) -> bool:
 
 
 def digest(root: Element) -> None:
-    """Give every element a 64-bit hash of its tag, attributes and content."""
-    stack = [(root, False)]
-    while stack:
-        element, ready = stack.pop()
-        if not ready:
-            stack.append((element, True))
-            stack.extend((c, False) for c in element.children if isinstance(c, Element))
-            continue
-        content = "\x1f".join(c if isinstance(c, str) else f"\x1e{c.digest}" for c in element.children)
-        data = f"{element.tag}\x1f{element.attributes}\x1f{content}".encode()
-        element.digest = crc32(data) << 31 ^ crc32(data[::-1], 0x5BD1E995)
+    """Drop all elements that hold no article text, and describe the others.
+
+    ``digest`` is a hash of tag, attributes and content, ``content`` one of the texts alone, which can be
+    subtracted from that of an outer element, and ``size`` the number of characters outside links.
+    """
+    order = [(root, False)]
+    for element, in_article in order:
+        in_article = in_article or element.tag in ("article", "main")
+        element.children = [c for c in element.children if isinstance(c, str) or _kept(c, in_article)]
+        order.extend((c, in_article) for c in element.children if isinstance(c, Element))
+    for element, _ in reversed(order):
+        parts = []
+        for child in element.children:
+            if isinstance(child, Element):
+                parts.append(f"\x1e{child.digest}")
+                element.content += child.content
+                element.size += 0 if _is_link(child) else child.size
+            else:
+                parts.append(child)
+                if text := " ".join(child.split()):
+                    element.content += _hash(text)
+                    element.size += len(text)
+        element.content &= (1 << 63) - 1
+        element.digest = _hash("\x1f".join((element.tag, element.attributes, *parts)))
+
+
+def _hash(text: str) -> int:
+    data = text.encode()
+    return crc32(data) << 31 ^ crc32(data[::-1], 0x5BD1E995)
+
+
+def _is_link(element: Element) -> bool:
+    return element.tag == "a" and "href" in element.attributes.lower()
 
 
 def _kept(element: Element, in_article: bool) -> bool:
@@ -135,27 +165,82 @@ def _kept(element: Element, in_article: bool) -> bool:
     return names.isdisjoint(_DROPPED_NAMES)
 
 
-def template_candidates(root: Element) -> Iterator[tuple[int, int]]:
-    """``(subtree hash, hash of its parent)`` of all blocks that a site's template may consist of.
+def main_part(root: Element) -> list[Element]:
+    """The elements from the root of a digested page down to the innermost container with most of its text.
 
-    Inline elements and line breaks recur within running text and are no blocks.
+    A container whose own paragraphs or headings accompany the inner one is the main part itself.
+    """
+    path = [root]
+    while True:
+        outer = path[-1]
+        inner = next((c for c in outer.children if isinstance(c, Element) and 2 * c.size > root.size), None)
+        if inner is None or (inner.tag in _PROSE and inner.tag not in _TABLES):
+            return path
+        if outer.tag not in ("#page", "html", "body") and (inner.tag == "section" or any(
+                isinstance(c, Element) and c.size and (c.tag == "p" or c.tag in _HEADINGS) for c in outer.children)):
+            return path
+        path.append(inner)
+        if inner.tag == "article":
+            return path
+
+
+def visit_blocks(root: Element, path: list[Element], visit: Callable[[Element, Element, bool], bool]) -> None:
+    """Call ``visit(parent, block, within the main part)`` for all blocks that can be template.
+
+    Where it returns true, the blocks inside are skipped.  Inline elements recur within running text and
+    are no blocks.
     """
-    stack = [(root, False)]
+    stack = [(root, root is path[-1])]
     while stack:
-        element, in_article = stack.pop()
-        in_article = in_article or element.tag in ("article", "main")
+        element, within = stack.pop()
         for child in element.children:
-            if isinstance(child, Element) and _kept(child, in_article):
-                if child.tag in _BLOCKS and not (in_article and child.tag in _PROSE) and child.tag not in ("html", "body", "article", "main"):
-                    yield child.digest, element.digest
-                stack.append((child, in_article))
+            if isinstance(child, str):
+                continue
+            whole = 2 * child.size > root.size or child in path or child.tag in ("html", "body")
+            block = child.tag not in (_PROSE if within else _INLINE)
+            if not (block and not whole and visit(element, child, within)) and child.tag != "p" and child.tag not in _HEADINGS:
+                stack.append((child, within or child is path[-1]))
+
+
+def template_candidates(root: Element) -> set[tuple[int, int, bool]]:
+    """``(hash of a block, hash of the main part without it, whether it stands within)`` for a digested page."""
+    path, found = main_part(root), set()
+    text = path[-1].content
+
+    def add(_: Element, block: Element, within: bool) -> bool:
+        found.add((block.digest, (text - block.content) & (1 << 63) - 1 if within else text, within))
+        return False
+
+    visit_blocks(root, path, add)
+    return found
+
+
+def remove_template(root: Element, template: frozenset[int]) -> None:
+    """Delete template blocks from a digested page; complements of hashes are for blocks within the main part.
+
+    If those were most of the main part, it would be a changed copy of other pages, and they stay.
+    """
+    path, found = main_part(root), []
+
+    def add(parent: Element, block: Element, within: bool) -> bool:
+        if known := (~block.digest if within else block.digest) in template:
+            found.append((parent, block, within))
+        return known
+
+    visit_blocks(root, path, add)
+    copied = 2 * sum(block.size for _, block, within in found if within) > path[-1].size
+    for parent, block, within in found:
+        if not (within and copied):
+            parent.children = [c for c in parent.children if c is not block]
 
 
 def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
-    """The text blocks of a digested page, one per line, without ``template`` subtrees.
+    """The text of a digested page, one block per line, without ``template`` blocks.
 
     If the page has articles, or else a main element, only their text counts.
     """
+    if template:
+        remove_template(root, template)
     blocks: list[list[str]] = [[]]
     scope = _scopes(root, "article") or _scopes(root, "main") or [root]
     for top in scope:
@@ -167,8 +252,7 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
                 blocks.append([])
             elif isinstance(node, str):
                 blocks[-1].append(node)
-            elif node is top or (_kept(node, top is not root) and (
-                    node.digest not in template or (top is not root and node.tag in _PROSE))):
+            else:
                 if node.tag == "br":
                     blocks[-1].append(" ")
                 block = node.tag in _BLOCKS
@@ -178,40 +262,43 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
 
 
 def _scopes(root: Element, tag: str) -> list[Element]:
-    """The outermost elements of a tag that aren't part of a menu, a comment or the like."""
+    """The outermost elements of a tag."""
     found, stack = [], [root]
     while stack:
         element = stack.pop()
         if element.tag == tag:
             found.append(element)
         else:
-            stack.extend(c for c in reversed(element.children) if isinstance(c, Element) and _kept(c, False))
+            stack.extend(c for c in reversed(element.children) if isinstance(c, Element))
     return found
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``(host, template)``: the hashes of each host's recurring subtrees.
+    """``(host, template)``: the hashes of each host's template blocks, as :func:`remove_template` takes them.
 
-    A page has a limited number of subtrees, so only a limited number can stand on a given share of
+    A page has a limited number of blocks, so only a limited number can stand on a given share of
     a host's pages; the list of a host stays short however many pages it has.
     """
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, found, around = [], [], []
+            hosts, found = [], []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
                 digest(root := parse(page.as_py()))
-                for own, parent in set(template_candidates(root)):
-                    hosts.append(host)
-                    found.append(own)
-                    around.append(parent)
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64()),
-                                              pa.array(around, pa.int64())], ["host", "subtree", "around"])
-
-    counts = (pages.select("host", "html").mapInArrow(subtrees, "host string, subtree long, around long")
-              .distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
+                own = template_candidates(root)
+                hosts += [host] * len(own)
+                found += own
+            own, around, within = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(own, pa.int64()), pa.array(around, pa.int64()),
+                                              pa.array(within, pa.bool_())], ["host", "block", "around", "within"])
+
+    counts = (pages.select("host", "html").mapInArrow(blocks, "host string, block long, around long, within boolean")
+              .distinct().groupBy("host", "block").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    return (counts.join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
-            .groupBy("host").agg(F.collect_set("subtree").alias("template")))
+    usual = F.col("n") >= min_share * F.col("pages")
+    most = (F.col("n") >= MIN_PAGES_WITHIN) & (F.col("n") > MIN_SHARE_WITHIN * F.col("pages"))
+    return (counts.join(sizes, "host").where(usual | most)
+            .select("host", F.explode(F.array_compact(F.array(F.when(usual, F.col("block")), F.when(most, F.bitwise_not("block"))))).alias("block"))
+            .groupBy("host").agg(F.collect_set("block").alias("template")))
 
 
 def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:

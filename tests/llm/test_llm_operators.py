@@ -172,6 +172,29 @@ def test_page_text(spark):
     assert got == {**{k: f"Title {k}\nFish & chips {k}\nMore text {k}" for k in range(6)}, 6: "", 7: "", 8: "Kept"}
 
 
+def _page_texts(spark, pages):
+    rows = [(k, "http://a.example/x", page) for k, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r["page_id"]: r["text"] for r in site_text.extract(table).collect()}
+    return [got[k] for k in range(len(rows))]
+
+
+def test_copied_pages_and_shared_passages_keep_their_text(spark):
+    words = [f"Story {k} tells of river {k * 7} and of the stones in it, at some length." for k in range(8)]
+    shared = "<{0}><p>The same passage, quoted by several pages.</p></{0}>"
+    copy = f"<div><h2>Copied</h2><section><p>{words[0]}</p></section><div><p>{words[1]}</p></div></div>"
+    copies = [f"<body><div>Offer {k}</div>{copy}</body>" for k in range(5)]
+    for text in _page_texts(spark, copies):
+        assert text.split("\n")[1:] == ["Copied", words[0], words[1]]
+    for outer in ("article", "div"):
+        for wrapper in ("div", "section"):
+            pages = [f"<body><div>Our site</div><{outer}><h1>T{k}</h1><p>{w}</p>{shared.format(wrapper) if k < 3 else ''}"
+                     f"<h2>References</h2><p>Book {k}</p></{outer}></body>" for k, w in enumerate(words)]
+            assert _page_texts(spark, pages) == [
+                "\n".join([f"T{k}", w, *["The same passage, quoted by several pages."] * (k < 3), "References", f"Book {k}"])
+                for k, w in enumerate(words)]
+
+
 @pytest.mark.parametrize(("model", "label"), [(toxicity, "toxic"), (quality, "quality")])
 def test_classifiers_on_held_out_rows(spark, docs, empty, model, label):
     draw = random.Random(2)
