@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from affinis.sources.tables import read_table
 
-#: A block is template if it stands with so many main parts, and on at least this share of the host's pages.
+#: A block is template if it stands with so many main parts, and with at least this share of the host's main parts.
 MIN_PAGES, MIN_SHARE = 3, 0.05
+#: So many main parts are enough on hosts of any size: sections of a large site have a template of their own.
+ENOUGH_PAGES = 50
 #: The same for blocks within the main part, which may be quoted passages.
 MIN_PAGES_WITHIN, MIN_SHARE_WITHIN = 6, 0.5
 #: Parts that the pages of each host are dealt into when they meet its templates.
@@ -276,15 +278,14 @@ def _scopes(root: Element, tag: str) -> list[Element]:
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``(host, template)``: the hashes of each host's template blocks, as :func:`remove_template` takes them.
 
-    A page has a limited number of blocks, so only a limited number can stand on a given share of
-    a host's pages; the list of a host stays short however many pages it has.
+    Pages with the same main part count as one page.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, found = [], []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
                 digest(root := parse(page.as_py()))
-                own = template_candidates(root)
+                own = template_candidates(root) | {(0, main_part(root)[-1].content, False)}  # 0 stands for the page
                 hosts += [host] * len(own)
                 found += own
             own, around, within = zip(*found, strict=True) if found else ((), (), ())
@@ -292,13 +293,14 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
                                               pa.array(within, pa.bool_())], ["host", "block", "around", "within"])
 
     counts = (pages.select("host", "html").mapInArrow(blocks, "host string, block long, around long, within boolean")
-              .distinct().groupBy("host", "block").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    usual = F.col("n") >= min_share * F.col("pages")
-    most = (F.col("n") >= MIN_PAGES_WITHIN) & (F.col("n") > MIN_SHARE_WITHIN * F.col("pages"))
-    return (counts.join(sizes, "host").where(usual | most)
-            .select("host", F.explode(F.array_compact(F.array(F.when(usual, F.col("block")), F.when(most, F.bitwise_not("block"))))).alias("block"))
-            .groupBy("host").agg(F.collect_set("block").alias("template")))
+              .distinct().groupBy("host", "block").agg(F.count(F.lit(1)).alias("n")))
+    hosts = counts.where((F.col("n") >= min_pages) | (F.col("block") == 0)).groupBy("host").agg(
+        F.max(F.when(F.col("block") == 0, F.col("n"))).alias("pages"),
+        F.collect_list(F.when(F.col("block") != 0, F.struct("block", "n"))).alias("found"))
+    usual = F.filter("found", lambda b: b["n"] >= F.least(F.lit(ENOUGH_PAGES), min_share * F.col("pages")))
+    most = F.filter("found", lambda b: (b["n"] >= MIN_PAGES_WITHIN) & (b["n"] > MIN_SHARE_WITHIN * F.col("pages")))
+    return hosts.select("host", F.concat(F.transform(usual, lambda b: b["block"]), F.transform(
+        most, lambda b: F.bitwise_not(b["block"]))).alias("template")).where(F.size("template") > 0)
 
 
 def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
@@ -311,11 +313,14 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN
     templates = site_templates(own, min_pages, min_share)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, known = None, frozenset()
         for batch in batches:
             found = []
-            for page, template in zip(batch.column("html"), batch.column("template"), strict=True):
+            for host, page, template in zip(batch.column("host").to_pylist(), batch.column("html"), batch.column("template"), strict=True):
+                if host != last:
+                    last, known = host, frozenset(template.as_py() or ())
                 digest(root := parse(page.as_py()))
-                found.append(main_text(root, frozenset(template.as_py() or ())))
+                found.append(main_text(root, known))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()),
                  pa.array([len(t) for t in found], pa.int64())], ["page_id", "url", "text", "n_chars"])
@@ -323,7 +328,7 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN
     # A host may hold a large share of all pages, so its pages are dealt over several parts of the join.
     own = own.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
     templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    return own.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "template").mapInArrow(
+    return own.join(templates, ["host", "part"], "left").select("page_id", "url", "host", "html", "template").mapInArrow(
         texts, "page_id long, url string, text string, n_chars long")
 
 

@@ -195,6 +195,14 @@ def test_copied_pages_and_shared_passages_keep_their_text(spark):
                 for k, w in enumerate(words)]
 
 
+def test_template_of_hosts_with_many_pages(spark):
+    page = "<body><x-top><div>Our banner</div></x-top><x-note>Our note</x-note>{}<div><p>Story {} of the river and its stones.</p></div></body>"
+    numbers = [max(k - 390, 0) for k in range(400)]
+    assert _page_texts(spark, [page.format("", k) for k in numbers]) == [f"Story {k} of the river and its stones." for k in numbers]
+    pages = [page.format("<div>Section news</div>" * (k < 60), k) for k in range(1500)]
+    assert _page_texts(spark, pages) == [f"Story {k} of the river and its stones." for k in range(1500)]
+
+
 @pytest.mark.parametrize(("model", "label"), [(toxicity, "toxic"), (quality, "quality")])
 def test_classifiers_on_held_out_rows(spark, docs, empty, model, label):
     draw = random.Random(2)
