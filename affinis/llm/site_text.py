@@ -239,13 +239,12 @@ def remove_template(root: Element, template: frozenset[int]) -> None:
 def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
     """The text of a digested page, one block per line, without ``template`` blocks.
 
-    If the page has articles, or else a main element, only their text counts.
+    Only the text of :func:`scopes` counts.
     """
     if template:
         remove_template(root, template)
     blocks: list[list[str]] = [[]]
-    scope = _scopes(root, "article") or _scopes(root, "main") or [root]
-    for top in scope:
+    for top in scopes(root):
         blocks.append([])
         stack: list[Element | str | None] = [top]
         while stack:
@@ -263,12 +262,42 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _scopes(root: Element, tag: str) -> list[Element]:
-    """The outermost elements of a tag."""
-    found, stack = [], [root]
+def scopes(root: Element) -> list[Element]:
+    """The elements that hold the page's text, in page order.
+
+    These are the articles if the text around them is shorter than the longest one, or else the main
+    element on the same terms, each with the headings and paragraphs before it; or else the whole page.
+    Articles beside a longer text are cards of other pages, and don't speak against a main element.
+    """
+    articles, outer = _outermost(root, {"article"}), _outermost(root, {"article", "main"})
+    if not outer:
+        return [root]
+    total = _size(root)
+    sizes = {id(e): _size(e) for e in [*articles, *outer]}
+    for chosen, others in ((articles, articles), ([e for e in outer if e.tag == "main"], outer)):
+        if chosen and max(sizes[id(e)] for e in chosen) > total - sum(sizes[id(e)] for e in others):
+            lead = _outermost(root, {"p", *_HEADINGS}, chosen[0])
+            return [*(e for e in lead if _size(e)), *chosen]
+    return [root]
+
+
+def _size(top: Element) -> int:
+    """Number of characters outside links."""
+    size, stack = 0, [top]
     while stack:
-        element = stack.pop()
-        if element.tag == tag:
+        for child in stack.pop().children:
+            if isinstance(child, str):
+                size += len(" ".join(child.split()))
+            elif not _is_link(child):
+                stack.append(child)
+    return size
+
+
+def _outermost(root: Element, tags: set[str], end: Element | None = None) -> list[Element]:
+    """The outermost elements with one of the tags, up to the element ``end``."""
+    found, stack = [], [root]
+    while stack and (element := stack.pop()) is not end:
+        if element.tag in tags:
             found.append(element)
         else:
             stack.extend(c for c in reversed(element.children) if isinstance(c, Element))

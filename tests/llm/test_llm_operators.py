@@ -203,6 +203,17 @@ def test_template_of_hosts_with_many_pages(spark):
     assert _page_texts(spark, pages) == [f"Story {k} of the river and its stones." for k in range(1500)]
 
 
+def test_text_beside_articles(spark):
+    story = "<p>A long story of the river and of all the stones in it.</p><p>It goes on for a while.</p>"
+    text = "A long story of the river and of all the stones in it.\nIt goes on for a while."
+    cards = "<article><a href='/b'>Other</a><p>Another post, in short.</p></article>" * 5
+    pages = [f"<main>{story}</main>{cards}", f"<div>{story}</div>{cards}",
+             f"<h1>Title</h1><p>The lead.</p><article>{story}</article><div>Offer</div>", f"<article>{story}</article>" * 2]
+    main, div, lead, two = _page_texts(spark, pages)
+    assert main == text and div.startswith(text)
+    assert lead == f"Title\nThe lead.\n{text}" and two == f"{text}\n{text}"
+
+
 @pytest.mark.parametrize(("model", "label"), [(toxicity, "toxic"), (quality, "quality")])
 def test_classifiers_on_held_out_rows(spark, docs, empty, model, label):
     draw = random.Random(2)
