@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from affinis.llm.common import documents, id_and_text
-from affinis.llm.license_texts import NAMES, TEXTS
+from affinis.llm.license_texts import HEADERS, NAMES, TEXTS
 from affinis.llm.words import located_words, slices, text_bytes, word_hashes
 
 #: Share of a template's words that the alignment must cover.
@@ -34,8 +34,9 @@ _SPANS = "array<struct<license: string, coverage: double, start: long, end: long
 def common_templates() -> list[tuple[str, str]]:
     """``(license, wording)`` of notices, SPDX tags and texts of common licenses."""
     notices = [(name, f"under {words}") for name, known in NAMES.items() for words in known]
-    tags = [(name, f"SPDX-License-Identifier: {name}") for name in NAMES]
-    return [*notices, *tags, *TEXTS.items()]
+    tags = [(name, f"SPDX-License-Identifier: {{{name}}}") for name in NAMES]
+    headers = [(name, words) for name, known in HEADERS.items() for words in known]
+    return [*notices, *tags, *TEXTS.items(), *headers]
 
 
 def align(text: Sequence[int], template: Sequence[int]) -> list[tuple[int, int]]:

@@ -1,31 +1,55 @@
-"""Wording of common open-source licenses, by SPDX identifier: names used in notices, and full texts or headers."""
+"""Wording of common open-source licenses, by SPDX identifier: names used in notices, and full texts or headers.
+
+Words in braces name the license and its version.
+"""
 
 #: Names that follow "under the" or "under" in one-line notices.
 NAMES = {
-    "MIT": ["the MIT License"],
-    "ISC": ["the ISC License"],
-    "Zlib": ["the zlib License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "GPL": ["the GNU General Public License"],
-    "LGPL": ["the GNU Lesser General Public License"],
-    "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0",
-                        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0",
-                        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "MIT": ["the {MIT} License"],
+    "ISC": ["the {ISC} License"],
+    "Zlib": ["the {zlib} License"],
+    "BSD": ["the {BSD} License"],
+    "BSD-2-Clause": ["the {BSD 2-Clause} License", "the {2-Clause BSD} License"],
+    "BSD-3-Clause": ["the {BSD 3-Clause} License", "the {3-Clause BSD} License"],
+    "Apache-2.0": ["the {Apache} License, Version {2.0}", "the {Apache} License {v2.0}"],
+    "MPL-1.1": ["the {Mozilla Public} License, version {1.1}"],
+    "MPL-2.0": ["the {Mozilla Public} License, version {2.0}", "the {Mozilla Public} License {v2.0}"],
+    "EPL-1.0": ["the {Eclipse Public} License, version {1.0}", "the {Eclipse Public} License {v1.0}"],
+    "EPL-2.0": ["the {Eclipse Public} License, version {2.0}", "the {Eclipse Public} License {v2.0}"],
+    "GPL-2.0": ["the {GNU General Public} License, version {2}", "the {GNU General Public} License {v2}"],
+    "GPL-3.0": ["the {GNU General Public} License, version {3}", "the {GNU General Public} License {v3}"],
+    "LGPL-2.0": ["the {GNU Library General Public} License, version {2}"],
+    "LGPL-2.1": ["the {GNU Lesser General Public} License, version {2.1}", "the {GNU Lesser General Public} License {v2.1}"],
+    "LGPL-3.0": ["the {GNU Lesser General Public} License, version {3}", "the {GNU Lesser General Public} License {v3}"],
+    "AGPL-3.0": ["the {GNU Affero General Public} License, version {3}", "the {GNU Affero General Public} License {v3}"],
+    "GPL": ["the {GNU General Public} License"],
+    "LGPL": ["the {GNU Lesser General Public} License"],
+    "AGPL": ["the {GNU Affero General Public} License"],
+    "CC0-1.0": ["{CC0 1.0}"],
 }
+for _version, _suffix in (("1.0", ""), ("2.0", ""), ("2.5", ""), ("3.0", " Unported"), ("4.0", " International")):
+    for _kind, _words in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-ND", "-NoDerivatives"), ("BY-NC", "-NonCommercial"),
+                          ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")):
+        NAMES[f"CC-{_kind}-{_version}"] = [f"{{CC {_kind} {_version}}}",
+                                           f"a {{Creative Commons Attribution{_words} {_version}}}{_suffix} License"]
+
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+    THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_GNU_HEADER = """This {0} is free software; you can redistribute it and/or modify it under the terms of the {{GNU {1}}} Public
+    License as published by the Free Software Foundation; either version {{{2}}} of the License, or (at your option) any
+    later version. This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} Public License for more
+    details."""
 
 #: Texts that stand in documents as a whole.
 TEXTS = {
@@ -47,17 +71,42 @@ TEXTS = {
         DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
         PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
         CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+    "Apache-2.0": """Licensed under the {Apache} License, Version {2.0} (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
         distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
         either express or implied. See the License for the specific language governing permissions and limitations
         under the License.""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the {GNU
+        General} Public License as published by the Free Software Foundation, either version {3} of the License, or (at
         your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
         ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
         the GNU General Public License for more details.""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+    "MPL-2.0": """This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "BSD-2-Clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"""{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be
+        used to endorse or promote products derived from this software without specific prior written permission.
+        {_BSD_DISCLAIMER}""",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+        liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+        for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the
+        following restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you
+        wrote the original software. If you use this software in a product, an acknowledgment in the product documentation
+        would be appreciated but is not required. 2. Altered source versions must be plainly marked as such, and must not be
+        misrepresented as being the original software. 3. This notice may not be removed or altered from any source
+        distribution.""",
+}
+
+#: Headers that refer to a full license text, and titles of such texts.
+HEADERS = {
+    "Apache-2.0": ["{Apache} License Version {2.0}, January 2004"],
+    "GPL-2.0": [_GNU_HEADER.format("program", "General", "2"), "{GNU General} Public License Version {2}, June 1991"],
+    "GPL-3.0": ["{GNU General} Public License Version {3}, 29 June 2007"],
+    "LGPL-2.1": [_GNU_HEADER.format("library", "Lesser General", "2.1"),
+                 "{GNU Lesser General} Public License Version {2.1}, February 1999"],
+    "LGPL-3.0": [_GNU_HEADER.format("library", "Lesser General", "3"),
+                 "{GNU Lesser General} Public License Version {3}, 29 June 2007"],
+    "AGPL-3.0": [_GNU_HEADER.format("program", "Affero General", "3"),
+                 "{GNU Affero General} Public License Version {3}, 19 November 2007"],
 }

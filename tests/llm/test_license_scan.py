@@ -49,6 +49,21 @@ def test_changed_texts_are_found_and_half_texts_are_not(spark):
     assert all(f["coverage"] >= license_scan.MIN_COVERAGE and f["end"] - f["start"] < 60 for found in got[len(full):] for f in found)
 
 
+def test_texts_and_headers_have_their_own_names(spark):
+    header = ("This {0} is free software{3} you can redistribute it and/or modify it under the terms of the GNU {1} License as published by "
+              "the Free Software Foundation{3} either version {2} of the License, or (at your option) any later version. This {0} is "
+              "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+              "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} License for more details.")
+    own = {"GPL-2.0": header.format("program", "General Public", "2", ";"), "GPL-3.0": header.format("program", "General Public", "3", ":"),
+           "LGPL-2.1": header.format("library", "Lesser General Public", "2.1", ";"),
+           "LGPL-3.0": header.format("library", "Lesser General Public", "3", ":"),
+           "AGPL-3.0": header.format("program", "Affero General Public", "3", ":")}
+    own |= {name: TEXTS[name] for name in ("BSD-2-Clause", "BSD-3-Clause", "Zlib")}
+    assert "Redistribution and use in source and binary forms" in own["BSD-2-Clause"]
+    got = _scan(spark, [f"{PROSE}. {text} {PROSE}" for text in own.values()])
+    assert [[f["license"] for f in found] for found in got] == [[name] for name in own]
+
+
 def test_odd_texts(spark):
     texts = [None, "", " ", "under the", f"{PROSE} " * 20_000, "字" * 400_000 + " under the MIT License", "the MIT license is mentioned"]
     assert [[f["license"] for f in found] for found in _scan(spark, texts)] == [[], [], [], [], [], ["MIT"], []]
