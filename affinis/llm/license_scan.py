@@ -3,7 +3,8 @@
 Each license template is compared with the parts of a text that could hold it.  The alignment
 anchors on words that occur once in both, keeps the longest run of anchors in the same order, and
 does the same again in the gaps between them.  A template counts as found if the aligned words
-cover enough of it, so notices with changed, added or missing words are found too.
+cover enough of it, so notices with changed, added or missing words are found too.  The words that
+name the license and its version stand in braces in a template, and must all be found side by side.
 
 Word triples that occur once in a template point to the places worth aligning.  They are looked up
 for whole Arrow batches at a time; most texts have none and cost nothing more.
@@ -11,6 +12,7 @@ for whole Arrow batches at a time; most texts have none and cost nothing more.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -82,6 +84,19 @@ def _triples(words: np.ndarray) -> np.ndarray:
     return words[:-2] * np.uint64(0x9E3779B97F4A7C15) + words[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + words[2:]
 
 
+def _name_places(template: str) -> list[range]:
+    """The word positions of each part in braces."""
+    parts = re.split(r"[{}]", template)
+    ends = np.bincount(word_hashes(pa.array(parts, pa.string()))[1], minlength=len(parts)).cumsum().tolist()
+    return [range(ends[k - 1], ends[k]) for k in range(1, len(parts), 2)]
+
+
+def _is_named(pairs: list[tuple[int, int]], names: list[range]) -> bool:
+    """Whether the words of each name are aligned, and nothing stands between them."""
+    shift = {b: a - b for a, b in pairs}
+    return all(len({shift.get(k) for k in name}) == 1 and name[0] in shift for name in names)
+
+
 @dataclass(frozen=True)
 class Found:
     """A license in a text: the words from ``first`` to ``last`` align with ``coverage`` of its template."""
@@ -94,10 +109,11 @@ class Found:
 
 
 class Templates:
-    """Word hashes of the templates, and where their distinctive triples stand."""
+    """Word hashes of the templates, and where their names and distinctive triples stand."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float = MIN_COVERAGE):
         self.names, self.min_coverage = [name for name, _ in templates], min_coverage
+        self.name_places = [_name_places(text) for _, text in templates]
         hashes, rows = word_hashes(pa.array([text for _, text in templates], pa.string()))
         self.words = [hashes[rows == k] for k in range(len(templates))]
         if short := [text for (_, text), words in zip(templates, self.words, strict=True) if len(words) < 3]:
@@ -144,7 +160,7 @@ class Templates:
                 a = max(min(earlier, group[0]), group[0] - margin, 0)
                 b = min(max(later, group[-1] + size), group[-1] + size + margin, len(words))
                 pairs = align(words[a:b].tolist(), template)
-                if len(pairs) >= self.min_coverage * size:
+                if len(pairs) >= self.min_coverage * size and _is_named(pairs, self.name_places[k]):
                     first, last = a + pairs[0][0], a + pairs[-1][0]
                     unpaired = size + last - first + 1 - 2 * len(pairs)
                     found.append(Found(self.names[k], len(pairs) / size, first, last, len(pairs) - unpaired))

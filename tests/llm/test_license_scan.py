@@ -1,10 +1,11 @@
 """License scans against planted notices.  All texts are made up for the tests."""
 
 import random
+import re
 from itertools import combinations
 
 from affinis.llm import license_scan
-from affinis.llm.license_texts import TEXTS
+from affinis.llm.license_texts import HEADERS, TEXTS
 
 PROSE = "the river of stone runs under the old bridge and the light of the house is in the water"
 
@@ -64,6 +65,20 @@ def test_texts_and_headers_have_their_own_names(spark):
     assert [[f["license"] for f in found] for found in got] == [[name] for name in own]
 
 
+def test_other_names_and_versions_are_not_taken_for_known_ones(spark):
+    texts = {"under the Eclipse Public License, version 2.0": ["EPL-2.0"], "SPDX-License-Identifier: EPL-2.0": ["EPL-2.0"],
+             "under CC BY-SA 3.0": ["CC-BY-SA-3.0"], "under the Sleepy Public License, version 2.0": [], "under CC BY-SA 9.0": [],
+             "SPDX-License-Identifier: XPL-2.0": [], "under the Apache License 2.0": ["Apache-2.0"],
+             "under the GNU Affero General Public License": ["AGPL"]}
+    assert [[f["license"] for f in found] for found in _scan(spark, list(texts))] == list(texts.values())
+    draw = random.Random(8)
+    headers = {name: re.split(r"({.*?})|\s+", known[0]) for name, known in HEADERS.items() if len(known) > 1}
+    changed = [" ".join(w if w[0] == "{" or draw.random() > 0.08 else draw.choice(["", "other", f"{w} more"]) for w in words if w)
+               for words in headers.values()]
+    changed += [text.replace("library", "program") for text in changed]
+    assert [[f["license"] for f in found] for found in _scan(spark, changed)] == [[name] for name in headers] * 2
+
+
 def test_odd_texts(spark):
     texts = [None, "", " ", "under the", f"{PROSE} " * 20_000, "字" * 400_000 + " under the MIT License", "the MIT license is mentioned"]
     assert [[f["license"] for f in found] for found in _scan(spark, texts)] == [[], [], [], [], [], ["MIT"], []]
