@@ -7,8 +7,9 @@ One subset is the whole lexicon; the others hold a 4th to a 2048th of it, so tha
 length have subsets with few of their terms.  Those stay equal where an edit spares their terms,
 which makes the share of equal subset hashes a likeness of the two texts.
 
-Document frequencies are counted over the whole corpus by 22-bit term hash.  The band is then a
-bitmap of half a megabyte at every corpus size, small enough to send to each task.
+Document frequencies are counted over the whole corpus by 50-bit term hash, so that rare words stay
+apart in any vocabulary.  The band is sent to each task as a filter of four to eight bytes for each of
+its terms, which takes about one in a thousand other terms for one of them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from affinis.llm.common import documents, id_and_text, with_blocks
 from affinis.llm.words import distinct, mix, slices, word_hashes
 
-TERM_BITS = 22
+#: Bits of the term hashes in subset hashes, and of the row numbers beside the longer ones that are counted.
+TERM_BITS, ROW_BITS = 22, 14
 #: A term is in the band if it stands in at least so many documents, and in at most this share of them.
 MIN_DOCUMENTS = 2
 MAX_SHARE = 0.02
@@ -37,49 +39,55 @@ SUBSETS = sum(kept for _, kept in SPLITS)
 
 _TERM = np.uint64((1 << TERM_BITS) - 1)
 _ROW = np.uint64(TERM_BITS)
-
-
-def row_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, term hash)`` of the distinct terms of each text, sorted by row and term."""
-    hashes, rows = word_hashes(column)
-    keys = distinct(rows.astype(np.uint64) << _ROW | hashes >> np.uint64(64 - TERM_BITS))
-    return (keys >> _ROW).astype(np.int64), keys & _TERM
+_COUNTED = np.uint64(ROW_BITS)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << TERM_BITS, dtype=np.int64)
+    """``(term, number of texts with it)`` for some texts at a time."""
     for batch in batches:
-        for texts in slices(batch.column(0), 8 << 20):
-            terms, n = np.unique_counts(row_terms(texts)[1].astype(np.int32))
-            counts[terms] += n
-    found = np.flatnonzero(counts)
-    for part in np.array_split(found, len(found) // 100_000 + 1):
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["term", "n"])
+        for texts in slices(batch.column(0), 8 << 20, 1 << ROW_BITS):
+            hashes, rows = word_hashes(texts)
+            keys = distinct(hashes >> _COUNTED << _COUNTED | rows.astype(np.uint64))
+            terms, n = np.unique_counts((keys >> _COUNTED).astype(np.int64))
+            for at in range(0, len(terms), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(terms[at:at + 100_000]), pa.array(n[at:at + 100_000].astype(np.int64))],
+                                                 ["term", "n"])
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Which term hashes lie in the band, one bit each."""
+    """Which terms lie in the band: each sets up to five bits of one 64-bit word."""
 
     bits: bytes
 
-    def has(self, terms: np.ndarray) -> np.ndarray:
-        words = np.frombuffer(self.bits, dtype="<u8")
-        return (words[terms >> np.uint64(6)] >> (terms & np.uint64(63))) & np.uint64(1) == 1
+    @classmethod
+    def of(cls, terms: np.ndarray) -> Lexicon:
+        words = np.zeros(1 << max(len(terms) - 1, 1).bit_length() - 1, dtype=np.uint64)
+        for some in np.array_split(terms.astype(np.uint64), len(terms) // 1_000_000 + 1):
+            np.bitwise_or.at(words, *cls._places(some, len(words)))
+        return cls(words.tobytes())
+
+    @staticmethod
+    def _places(terms: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        mixed, mask = mix(terms), np.zeros(len(terms), dtype=np.uint64)
+        for k in range(5):
+            mask |= np.uint64(1) << (mixed >> np.uint64(6 * k) & np.uint64(63))
+        return (mixed >> np.uint64(30)) & np.uint64(size - 1), mask
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether the words with these 64-bit hashes are in the band."""
+        words = np.frombuffer(self.bits, dtype=np.uint64)
+        places, mask = self._places(hashes >> _COUNTED, len(words))
+        return words[places] & mask == mask
 
 
 def band_lexicon(texts: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE) -> Lexicon:
     """Count every term over all ``(id, text)`` rows and return the band between the two limits."""
     n = texts.count()
-    counts = (texts.select("text").mapInArrow(_count_terms, "term int, n long")
+    counts = (texts.select("text").mapInArrow(_count_terms, "term long, n long")
               .groupBy("term").agg(F.sum("n").alias("n")))
     band = counts.where(F.col("n").between(min_documents, max(min_documents, max_share * n)))
-    words = (band.groupBy(F.shiftright("term", 6).alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, term & 63))").alias("bits")).collect())
-    bitmap = np.zeros((1 << TERM_BITS) // 64, dtype="<i8")
-    for row in words:
-        bitmap[row["word"]] = row["bits"]
-    return Lexicon(bitmap.tobytes())
+    return Lexicon.of(band.select("term").toArrow().column("term").to_numpy())
 
 
 def subset_hashes(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
@@ -88,11 +96,12 @@ def subset_hashes(column: pa.Array, lexicon: Lexicon) -> np.ndarray:
     A text without a term in the band is hashed by all its terms, and one without any word by
     its bytes; the empty text has only zeros.
     """
-    rows, terms = row_terms(column)
-    in_band = lexicon.has(terms)
+    hashes, rows = word_hashes(column)
+    in_band = lexicon.has(hashes)
     banded = np.bincount(rows[in_band], minlength=len(column)) > 0
     chosen = in_band | ~banded[rows]
-    rows, terms = rows[chosen], terms[chosen]
+    terms = distinct(rows[chosen].astype(np.uint64) << _ROW | hashes[chosen] >> np.uint64(64 - TERM_BITS))
+    rows, terms = (terms >> _ROW).astype(np.int64), terms & _TERM
     keys, first = [], 0
     for k, (parts, kept) in enumerate(SPLITS):
         part = mix(terms + np.uint64(k << TERM_BITS)) % np.uint64(parts)

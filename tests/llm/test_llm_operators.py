@@ -46,6 +46,16 @@ def test_word_hashes_follow_words():
     assert hashes[0] == hashes[3] == hashes[4] and hashes[1] == hashes[2] and len(set(hashes.tolist())) == 3
 
 
+def test_a_new_word_keeps_the_fingerprint_in_a_large_vocabulary(spark):
+    texts = [" ".join(f"w{k}x{j}" for j in range(50)) for k in range(30)]
+    pairs = spark.createDataFrame([(2 * k + new, text + f" new{k}" * new) for k, text in enumerate(texts) for new in (0, 1)],
+                                  "doc_id long, text string")
+    others = spark.range(100, 120).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(0, 99999), x -> hex(id * 100000 + x)), ' ') AS text")
+    got = {r["id"]: r["fingerprint"] for r in id_match.fingerprints(pairs.union(others)).where("id < 100").collect()}
+    assert all(got[2 * k] == got[2 * k + 1] for k in range(30)) and len(set(got.values())) == 30
+
+
 def test_fingerprints_and_edited_copies(docs, empty):
     rows = sorted(id_match.edit_likeness(docs).collect(), key=lambda r: -r["doc_id"])
     texts = [t or "" for t in _texts()][::-1]
