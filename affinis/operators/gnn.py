@@ -4,19 +4,16 @@ A layer is message passing: each edge carries a (weighted) copy of its source's
 target, and the target sums what it receives.  Vector sums are done element-wise with a
 partial aggregate on ``(target, position)``, so a hub that receives millions of messages is
 reduced map-side like any count; only ``dim`` rows per target reach the final reassembly.
-Dense projections run as numpy matrix products over Arrow batches (``mapInPandas``): the
-weights are a few small matrices shipped to every task, the rows stay distributed.
+Layers with weights are in :mod:`affinis.operators.gnn_training`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from affinis.functions import vectors as vec
 from affinis.operators import graph as g
@@ -34,47 +31,6 @@ def sum_vectors(df: DataFrame, key: str | Sequence[str], vector: str | Column,
             .select(*keys, F.transform("_parts", lambda p: p["_x"]).alias(out)))
 
 
-def mean_vectors(df: DataFrame, key: str | Sequence[str], vector: str, out: str = "h") -> DataFrame:
-    """Element-wise mean of ``vector`` per ``key``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    sums = sum_vectors(df, keys, vector, "_sum")
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return sums.join(counts, keys).select(*keys, vec.scale("_sum", 1.0 / F.col("_n")).alias(out))
-
-
-def dense(df: DataFrame, vector: str, weight: np.ndarray, bias: np.ndarray | None = None,
-          out: str = "h", activation: str | None = None) -> DataFrame:
-    """``activation(vector @ weight + bias)`` per row as a numpy product over Arrow batches.
-
-    ``weight`` is ``in x out``; the other columns pass through unchanged.
-    """
-    w = np.asarray(weight, dtype=np.float64)
-    b = np.zeros(w.shape[1]) if bias is None else np.asarray(bias, dtype=np.float64)
-    if activation not in (None, "relu", "elu", "sigmoid"):
-        raise ValueError(f"unknown activation {activation!r}")
-    fields = [f for f in df.schema.fields if f.name != out]
-    schema = T.StructType(fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{out: pd.Series([], dtype=object)})
-                continue
-            x = np.vstack([np.asarray(r, dtype=np.float64) for r in pdf[vector]])
-            y = x @ w + b
-            if activation == "relu":
-                y = np.maximum(y, 0.0)
-            elif activation == "elu":
-                y = np.where(y > 0, y, np.expm1(np.minimum(y, 0.0)))
-            elif activation == "sigmoid":
-                y = 1.0 / (1.0 + np.exp(-y))
-            pdf = pdf.copy()
-            pdf[out] = list(y)
-            yield pdf
-
-    return df.mapInPandas(run, schema)
-
-
 def degree_normalised_conv(edges: DataFrame, nodes: DataFrame, id_col: str, feature: str,
                            src: str = "src", dst: str = "dst", out: str = "h") -> DataFrame:
     """``h_v = sum over u->v of x_u / sqrt(out(u) * in(v))``; zeros for a node without
@@ -116,80 +72,6 @@ def vector_sum(a: str | Column) -> Column:
     return F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
 
 
-def gat_layer(edges: DataFrame, nodes: DataFrame, id_col: str, feature: str,
-              weights: Sequence[np.ndarray], att_src: Sequence[np.ndarray],
-              att_dst: Sequence[np.ndarray], concat: bool, activation: str | None,
-              slope: float = 0.01, out: str = "h") -> DataFrame:
-    """One multi-head graph attention layer.
-
-    Per head k: ``z = x W_k``; ``e_uv = leaky_relu(a_src . z_u + a_dst . z_v)``; ``alpha`` is
-    the softmax of ``e`` over the edges into ``v``; ``h_v = sum alpha_uv z_u``.  Heads are
-    concatenated (``concat``) or averaged, then ``activation`` is applied.
-    """
-    heads = []
-    for k, w in enumerate(weights):
-        zk = dense(nodes.select(id_col, feature), feature, w, out="_z")
-        a_s = F.array(*[F.lit(float(x)) for x in att_src[k]])
-        a_d = F.array(*[F.lit(float(x)) for x in att_dst[k]])
-        s = leaky_relu_scalar(vec.dot("z_src", a_s) + vec.dot("z_dst", a_d), slope)
-        hk = attention_aggregate(edges, zk, id_col, "_z", s, out=f"_h{k}")
-        heads.append(hk)
-    joined = heads[0]
-    for hk in heads[1:]:
-        joined = joined.join(hk, id_col)
-    cols = [F.col(f"_h{k}") for k in range(len(heads))]
-    if concat:
-        combined = F.concat(*cols)
-    else:
-        total = cols[0]
-        for c in cols[1:]:
-            total = vec.add(total, c)
-        combined = vec.scale(total, F.lit(1.0 / len(cols)))
-    h = combined
-    if activation == "elu":
-        h = vec.elu(combined)
-    elif activation == "relu":
-        h = vec.relu(combined)
-    return joined.select(id_col, h.alias(out))
-
-
-def rgcn_layer(edges: DataFrame, nodes: DataFrame, relations: Mapping[str, str],
-               weights: Mapping[str, np.ndarray], biases: Mapping[str, np.ndarray],
-               activation: str | None, out: str = "h") -> DataFrame:
-    """One relational graph convolution layer over a typed graph.
-
-    ``nodes``: ``(node_type, node_id, x)``; ``edges``: ``(src_type, src, rel, dst_type, dst)``;
-    ``relations`` names the node type that each relation leads to.  For every node,
-    ``h_v = sum_r (b_r + sum_u x_u W_r / sqrt(out_r(u) * in_r(v)))`` over the relations that lead
-    to its type and the edges ``u -> v`` in them, then ``activation``.  Edges from or to unknown
-    nodes don't count.  Vectors are summed before each relation's matrix is applied.
-    """
-    source = nodes.select(F.col("node_type").alias("src_type"), F.col("node_id").alias("src"), F.col("x").alias("_x"))
-    target = nodes.select(F.col("node_type").alias("dst_type"), F.col("node_id").alias("dst"))
-    known = (edges.join(source.drop("_x"), ["src_type", "src"], "left_semi")
-             .join(target, ["dst_type", "dst"], "left_semi"))
-    leaving = known.groupBy("src_type", "src", "rel").agg(F.count(F.lit(1)).alias("_out"))
-    sent = leaving.join(source, ["src_type", "src"]).select(
-        "src_type", "src", "rel", vec.scale("_x", 1.0 / F.sqrt("_out")).alias("_x"))
-    at = ["dst_type", "dst", "rel"]
-    received = sum_vectors(known.join(sent, ["src_type", "src", "rel"]), at, "_x", "_sum")
-    arriving = known.groupBy(*at).agg(F.count(F.lit(1)).alias("_in"))
-    messages = received.join(arriving, at).select(
-        "rel", F.col("dst_type").alias("node_type"), F.col("dst").alias("node_id"),
-        vec.scale("_sum", 1.0 / F.sqrt("_in")).alias("_m"))
-    size = len(next(iter(biases.values())))
-    bias = F.array_repeat(F.lit(0.0), size)
-    for kind in sorted(set(relations.values())):
-        total = sum(np.asarray(biases[r], dtype=np.float64) for r, to in relations.items() if to == kind)
-        bias = F.when(F.col("node_type") == kind, F.array(*[F.lit(float(b)) for b in total])).otherwise(bias)
-    parts = nodes.select("node_type", "node_id", bias.alias("_p"))
-    for r in relations:
-        own = messages.where(F.col("rel") == r).drop("rel")
-        parts = parts.unionByName(dense(own, "_m", weights[r], out="_p").select("node_type", "node_id", "_p"))
-    h = vec.relu("_h") if activation == "relu" else F.col("_h")
-    return sum_vectors(parts, ["node_type", "node_id"], "_p", "_h").select("node_type", "node_id", h.alias(out))
-
-
 def formula_weights(rows: int, cols: int, salt: int) -> np.ndarray:
     """Deterministic stand-in weights ``sin(salt + 0.37 i + 0.11 j) / sqrt(rows)``."""
     i = np.arange(rows)[:, None]

@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from affinis.operators import gnn
+from affinis.operators import gnn, gnn_training
 from affinis.plans import gnn_jobs as gj
 from comparison import assert_same
 
@@ -69,31 +69,87 @@ def test_gat_forward_matches_numpy(spark, sf0001):
         assert np.allclose(got[p], want[i], atol=1e-9)
 
 
-def test_rgcn_layer_matches_numpy(spark):
-    # Made-up typed graph for the test: three users, two movies, parallel edges included.
-    nodes = spark.createDataFrame(
-        [("user", 1, [1.0, 0.0]), ("user", 2, [0.0, 2.0]), ("user", 3, [1.0, 1.0]),
-         ("movie", 1, [3.0, -1.0]), ("movie", 2, [0.5, 0.5])],
-        "node_type string, node_id long, x array<double>")
-    edges = spark.createDataFrame(
-        [("user", 1, "follows", "user", 2), ("user", 3, "follows", "user", 2),
-         ("user", 1, "clicks", "movie", 1), ("user", 1, "clicks", "movie", 1),
-         ("user", 2, "clicks", "movie", 1), ("movie", 1, "clicked-by", "user", 1)],
-        "src_type string, src long, rel string, dst_type string, dst long")
-    rels = {"follows": "user", "clicks": "movie", "clicked-by": "user"}
-    ws = {r: gnn.formula_weights(2, 3, i) for i, r in enumerate(rels)}
-    bs = {r: np.arange(3.0) + i for i, r in enumerate(rels)}
-    got = {(r["node_type"], r["node_id"]): r["h"]
-           for r in gnn.rgcn_layer(edges, nodes, rels, ws, bs, None).collect()}
-    x = {(r["node_type"], r["node_id"]): np.array(r["x"]) for r in nodes.collect()}
-    links = [((r["src_type"], r["src"]), r["rel"], (r["dst_type"], r["dst"])) for r in edges.collect()]
-    leaving, arriving = Counter((u, r) for u, r, _ in links), Counter((v, r) for _, r, v in links)
-    want = {v: sum(bs[r] for r, to in rels.items() if to == v[0]) for v in x}
-    for u, r, v in links:
-        want[v] = want[v] + x[u] @ ws[r] / np.sqrt(leaving[u, r] * arriving[v, r])
-    assert set(got) == set(want)
-    for k in want:
-        assert np.allclose(got[k], want[k])
+def _random_graph(n=40, links=160):
+    draw = np.random.default_rng(2)
+    src, dst = draw.integers(0, n, links), np.where(draw.random(links) < 0.4, 3, draw.integers(0, n, links))
+    return draw, np.append(src, np.arange(n)), np.append(dst, np.arange(n)), draw.normal(size=(n, 4))
+
+
+def _differences(loss, weights, places):
+    """Central differences of a loss at some of the weights."""
+    flat, out = weights.flat(), []
+    for k in places:
+        step = np.zeros(len(flat))
+        step[k] = 1e-5
+        out.append((loss(weights.like(flat + step)) - loss(weights.like(flat - step))) / 2e-5)
+    return np.array(out)
+
+
+def _cross_entropy(logits, rows, classes):
+    return np.mean(np.log(np.exp(logits[rows]).sum(axis=1)) - logits[rows, classes])
+
+
+def test_attention_gradient_matches_finite_differences(spark):
+    draw, src, dst, x = _random_graph()
+    weights = gnn_training.Attention.initial(4, 3, 2, 5, 7)
+    known, classes = np.arange(0, 40, 2), draw.integers(0, 5, 20)
+
+    def loss(w):
+        heads = []
+        for k in range(2):
+            z = x @ w.w1[k]
+            heads.append(_softmax_aggregate(z, src, dst, _leaky(z[src] @ w.source1[k] + z[dst] @ w.target1[k], 0.01), 40))
+        h = np.concatenate(heads, axis=1)
+        z = np.where(h > 0, h, np.expm1(np.minimum(h, 0))) @ w.w2[0]
+        return _cross_entropy(_softmax_aggregate(z, src, dst, _leaky(z[src] @ w.source2[0] + z[dst] @ w.target2[0], 0.01), 40),
+                              known, classes)
+
+    graph = gnn_training.AttentionGraph(
+        spark.createDataFrame(list(zip(src.tolist(), dst.tolist())), "src long, dst long"),
+        spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(x)], "id long, x array<double>"))
+    labels = spark.createDataFrame(list(zip(known.tolist(), classes.tolist())), "id long, y int")
+    got, slope = graph.gradient(weights, labels, 20)
+    places = draw.choice(len(slope), 40, replace=False)
+    assert np.isclose(got, loss(weights))
+    assert np.allclose(slope[places], _differences(loss, weights, places), atol=1e-7)
+
+
+def test_relational_outputs_and_gradient_match_numpy(spark):
+    # A made-up graph with a hub, parallel edges and edges to unknown nodes.
+    draw, src, dst, x = _random_graph()
+    relations = {"follows": "user", "clicks": "movie", "clicked-by": "user"}
+    types = np.array(["user"] * 25 + ["movie"] * 15)
+    links = [(types[u], int(u), r, types[v], int(v)) for u, v in zip(src, dst) for r, (a, b) in
+             {"follows": ("user", "user"), "clicks": ("user", "movie"), "clicked-by": ("movie", "user")}.items()
+             if types[u] == a and types[v] == b]
+    links += links[:9]
+    weights = gnn_training.Relational.initial(3, 4, 6, 5, 3)
+    weights = weights.like(weights.flat() + draw.normal(0, 0.1, weights.flat().size))
+    known, classes = np.arange(0, 25, 2), draw.integers(0, 5, 13)
+    leaving, arriving = Counter((u, r) for _, u, r, _, _ in links), Counter((v, r) for _, _, r, _, v in links)
+
+    def logits(w):
+        h = x
+        for number, (matrices, biases) in enumerate([(w.w1, w.b1), (w.w2, w.b2)]):
+            out = np.stack([sum(b for b, to in zip(biases, relations.values()) if to == t) for t in types])
+            for _, u, r, _, v in links:
+                out[v] += h[u] @ matrices[list(relations).index(r)] / np.sqrt(leaving[u, r] * arriving[v, r])
+            h = out if number else np.maximum(out, 0)
+        return h
+
+    nodes = spark.createDataFrame([(str(t), k, row.tolist()) for k, (t, row) in enumerate(zip(types, x))],
+                                  "node_type string, node_id long, x array<double>")
+    edges = spark.createDataFrame([(str(a), u, r, str(b), v) for a, u, r, b, v in links] + [("user", 99, "follows", "user", 1)],
+                                  "src_type string, src long, rel string, dst_type string, dst long")
+    graph = gnn_training.RelationalGraph(edges, nodes, relations)
+    want = logits(weights)
+    assert all(np.allclose(r["logits"], want[r["node_id"]]) for r in graph.logits(weights).collect())
+    labels = spark.createDataFrame(list(zip(known.tolist(), classes.tolist())), "node_id long, y int")
+    got, slope = graph.gradient(weights, labels, "user", 13)
+    loss = lambda w: _cross_entropy(logits(w), known, classes)
+    places = draw.choice(len(slope), 60, replace=False)
+    assert np.isclose(got, loss(weights)) and len(slope) == weights.flat().size
+    assert np.allclose(slope[places], _differences(loss, weights, places), atol=1e-7)
 
 
 def test_sum_vectors_is_exact_with_a_hub(spark):
