@@ -39,13 +39,22 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, label_col: str, max_row
 
     The rows with the smallest seeded hashes are taken, so reruns train on the same documents.
     The ids are chosen before any text is read; the chosen list is bounded and is broadcast.
+    Where ids repeat, the greatest label and the least text count.
     """
     known = (labels.select(F.col("doc_id").cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
              .where(F.col("id").isNotNull() & F.col("label").isin(0, 1) & usable))
     present = known.join(texts.select("id"), "id", "left_semi")
     chosen = (present.groupBy("id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("id", F.lit(17)), "id").limit(max_rows))
-    return texts.join(F.broadcast(chosen), "id").dropDuplicates(["id"])
+    return texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.max("label").alias("label"))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def trained_on(sample: DataFrame, train: Callable[[list[str], np.ndarray], object]) -> object:

@@ -59,14 +59,16 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
     return counts
 
 
-def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, fp)`` of every document; null texts count as empty."""
+def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, fp)`` of every document, and the columns ``keep``; null texts count as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py() or "", size) for t in batch.column("text")], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found.view(np.int64))], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found.view(np.int64)), *map(batch.column, keep)],
+                                             ["id", "fp", *keep])
 
-    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(run, "id long, fp long")
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(F.col("doc_id").cast("long").alias("id"), "text", *keep).mapInArrow(run, "id long, fp long" + kept)
 
 
 def _parts(bits: list[int], n: int) -> list[list[int]]:
@@ -171,14 +173,15 @@ def _group_links(budget: int):
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
-                    group_rows: int = GROUP_ROWS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` of every document.
+                    group_rows: int = GROUP_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, fingerprint, component_id, class)`` of every document, and the columns ``keep``.
 
     Documents link where their fingerprints differ in at most ``max_bits`` bits; ``component_id`` is
     the smallest id that links lead to.  Null and empty texts have fingerprint zero and link like any
-    other.  Repeated rows stay; a row without an id takes the component of its fingerprint.
+    other.  Repeated rows stay; a row without an id takes the component of its fingerprint.  ``class`` tells
+    components apart even where ids repeat.
     """
-    prints = cut_lineage(fingerprints(docs, size))
+    prints = cut_lineage(fingerprints(docs, size, keep))
     first = prints.groupBy("fp").agg(F.min("id").alias("first"))
     groups = (_dealt(first.select("fp"), max_bits, group_rows).groupBy("parts", "key")
               .agg(F.collect_list("fp").alias("fps")).select("fps"))
@@ -186,12 +189,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int =
     linked = connected_components(cut_lineage(links), "a", "b")
     reached = linked.join(first, linked["id"] == first["fp"]).select("fp", "component", "first")
     smallest = reached.groupBy("component").agg(F.min("first").alias("reached"))
-    better = reached.join(smallest, "component").select("fp", "reached")
-    classes = first.join(better, "fp", "left").select("fp", F.coalesce("reached", "first").alias("component_id"))
+    better = reached.join(smallest, "component").select("fp", "reached", "component")
+    classes = first.join(better, "fp", "left").select(
+        "fp", F.coalesce("reached", "first").alias("component_id"), F.coalesce("component", "fp").alias("class"))
     return prints.join(classes, "fp").select(
-        F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+        F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "class", *keep)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate class of every document."""
-    return near_duplicates(documents(spark, data_dir))
+    return near_duplicates(documents(spark, data_dir)).drop("class")

@@ -6,13 +6,16 @@ template and is deleted.  Copies of a page have the same main part and count onc
 adverts they stand among.  Pages may quote the same passage, so within the main part only a block that
 most pages of the host repeat is template, and single paragraphs, headings and lists never are.  A block
 with most of a page's text always stays.  Menus, forms, adverts, comments and the like that differ from
-page to page are told by their tags and class names.
+page to page are told by their tags and, unless they hold most of a page's text, by their names.
+
+Repeated pages count once and each gets its text.  Pages are parsed one at a time, in time and memory in step with their length.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
@@ -31,7 +34,7 @@ MIN_PAGES_WITHIN, MIN_SHARE_WITHIN = 6, 0.5
 #: Parts that the pages of each host are dealt into when they meet its templates.
 HOST_PARTS = 64
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)\]\]>|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 #: Elements that never have an end tag, and those whose content is no markup.
@@ -44,16 +47,17 @@ _BLOCKS = frozenset("address article aside blockquote body caption center dd det
 #: Elements that hold no article text, and words of class names, ids and roles that say the same.
 _DROPPED = frozenset("aside audio button canvas datalist dialog footer form head iframe input menu nav noscript object "
                      "script select style svg template textarea title video".split())
+_ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement adverts promo promoted sponsor sponsored".split())
 _DROPPED_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
+    "alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice notices "
-    "pagination popup promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split())
+    "pagination popup related replies respond share sharing sidebar social subscribe toolbar widget".split())
 #: Elements of running text, which no count can turn into template inside the main part.
 _PROSE = frozenset("a b blockquote br cite code dd dl dt em figcaption figure h1 h2 h3 h4 h5 h6 i li ol p pre q s small "
                    "span strong sub sup table tbody td th thead tr u ul".split())
 _INLINE = _PROSE - _BLOCKS
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NEVER_BY_NAME = _HEADINGS | {"html", "body", "article", "main", "p"}
 _TABLES = frozenset("table tbody tr td".split())
 #: An element that is left open ends where one of these begins.
 _ENDS_BEFORE = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
@@ -63,17 +67,18 @@ _ENDS_BEFORE = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
 class Element:
     """A tag with its children, which are elements and strings in page order."""
 
-    __slots__ = ("attributes", "children", "content", "digest", "size", "tag")
+    __slots__ = ("attributes", "children", "content", "digest", "marked", "size", "tag")
 
     def __init__(self, tag: str, attributes: str = "") -> None:
         self.tag, self.attributes, self.children = tag, attributes, []
         self.digest = self.content = self.size = 0
+        self.marked = tag in ("article", "main")  # whether the element is or holds a marked article
 
 
 def parse(page: str) -> Element:
     """The element tree of a page.  Open and stray tags are mended in the way browsers do."""
     root = Element("#page")
-    path, at, end = [root], 0, len(page)
+    path, at, end, still_open = [root], 0, len(page), Counter()
     while at < end:
         found = _TOKEN.search(page, at)
         if found is None:
@@ -88,22 +93,23 @@ def parse(page: str) -> Element:
             continue
         tag = found[3].lower()
         if found[2]:
-            depth = next((k for k in range(len(path) - 1, 0, -1) if path[k].tag == tag), 0)
-            if depth:
-                del path[depth:]
+            while still_open[tag]:  # otherwise the end tag is a stray one
+                ended = path.pop().tag
+                still_open[ended] -= 1
+                if ended == tag:
+                    break
             continue
         while path[-1].tag != "#page" and _closes(path, tag):
-            path.pop()
+            still_open[path.pop().tag] -= 1
         element = Element(tag, found[4])
         path[-1].children.append(element)
         if tag in _RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             element.children.append(page[at:close.start() if close else end])
             at = close.end() if close else end
-        elif tag not in _EMPTY and not found[4].endswith("/"):
-            path.append(element)
-        elif tag not in _EMPTY and tag in _BLOCKS:
-            path.append(element)  # a slash closes only elements without content
+        elif tag not in _EMPTY and (tag in _BLOCKS or not found[4].endswith("/")):
+            path.append(element)  # a slash closes no block
+            still_open[tag] += 1
     return root
 
 
@@ -129,7 +135,14 @@ def digest(root: Element) -> None:
         element.children = [c for c in element.children if isinstance(c, str) or _kept(c, in_article)]
         order.extend((c, in_article) for c in element.children if isinstance(c, Element))
     for element, _ in reversed(order):
-        parts = []
+        element.size = sum(len(" ".join(c.split())) if isinstance(c, str) else 0 if _is_link(c) else c.size for c in element.children)
+        element.marked = element.marked or any(isinstance(c, Element) and c.marked for c in element.children)
+    _drop_named(root)
+    order = [root]
+    for element in order:
+        order.extend(c for c in element.children if isinstance(c, Element))
+    for element in reversed(order):
+        parts, element.size = [], 0
         for child in element.children:
             if isinstance(child, Element):
                 parts.append(f"\x1e{child.digest}")
@@ -144,6 +157,30 @@ def digest(root: Element) -> None:
         element.digest = _hash("\x1f".join((element.tag, element.attributes, *parts)))
 
 
+def _drop_named(root: Element) -> None:
+    """Delete elements whose names say that they hold no article text.
+
+    Names are hints only: an element with most of the page's text stays whatever it is called, unless the page has
+    an article elsewhere, and so do single headings and paragraphs.  Inside an article a name must say so as a whole, since sections of a text have
+    names like "related-work"; advertising is told by any word of a name.
+    """
+    stack = [(root, False)]
+    while stack:
+        element, in_article = stack.pop()
+        in_article = in_article or element.tag in ("article", "main")
+        element.children = [c for c in element.children if isinstance(c, str) or not _unwanted(c, in_article)
+                            or (2 * c.size > root.size and c.marked == root.marked)]
+        stack.extend((c, in_article) for c in element.children if isinstance(c, Element))
+
+
+def _unwanted(element: Element, in_article: bool) -> bool:
+    if not element.attributes or element.tag in _NEVER_BY_NAME:
+        return False
+    names = {n for m in _NAMES.findall(element.attributes) for n in "".join(m).lower().split()}
+    words = {w for n in names for w in re.split(r"[^a-z0-9]+", n)}
+    return not words.isdisjoint(_ADVERT_NAMES) or not (names if in_article else words).isdisjoint(_DROPPED_NAMES)
+
+
 def _hash(text: str) -> int:
     data = text.encode()
     return crc32(data) << 31 ^ crc32(data[::-1], 0x5BD1E995)
@@ -154,17 +191,10 @@ def _is_link(element: Element) -> bool:
 
 
 def _kept(element: Element, in_article: bool) -> bool:
-    """Whether an element can hold article text, judged by its tag and names."""
+    """Whether an element can hold article text, judged by its tag and whether it is shown."""
     if element.tag in _DROPPED or (element.tag == "header" and not in_article):
         return False
-    if not element.attributes:
-        return True
-    if _HIDDEN.search(element.attributes):
-        return False
-    if element.tag in ("html", "body", "article", "main"):
-        return True
-    names = {w for m in _NAMES.findall(element.attributes) for w in re.split(r"[^a-z0-9]+", "".join(m).lower())}
-    return names.isdisjoint(_DROPPED_NAMES)
+    return not (element.attributes and _HIDDEN.search(element.attributes))
 
 
 def main_part(root: Element) -> list[Element]:

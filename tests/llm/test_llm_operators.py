@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from zlib import crc32
 
 import numpy as np
@@ -213,6 +214,37 @@ def test_template_of_hosts_with_many_pages(spark):
     assert _page_texts(spark, pages) == [f"Story {k} of the river and its stones." for k in range(1500)]
 
 
+def test_names_are_hints_only():
+    def text(page):
+        site_text.digest(root := site_text.parse(page))
+        return site_text.main_text(root)
+
+    story = "<h1>Title</h1><p>A long story of the river and of all the stones in it.</p>"
+    want = "Title\nA long story of the river and of all the stones in it."
+    for names in ("content has-sidebar", "layout no-sidebar", "sidebar"):
+        assert text(f'<div class="{names}">{story}</div><div class="cookie-banner">Cookies!</div>') == want
+        assert text(f'<div class="{names}"><article>{story}</article></div><div class="menu-left">Home</div>') == want
+    inside = ('<section id="related-work"><p>Others wrote too.</p></section><h2 id="notice">Notice</h2><p id="share">A share.</p>'
+              '<div class="ad-slot">Buy</div><div class="related">More posts</div>')
+    assert text(f"<article>{story}{inside}</article>") == f"{want}\nOthers wrote too.\nNotice\nA share."
+
+
+def test_pages_without_names_lose_their_template_by_counts(spark):
+    page = "<body><div><div>Home and shop</div><div>Write to us</div></div><div><p>{}</p></div><div>All rights ours</div></body>"
+    stories = [f"Story {k} tells of river {k * 7} and of the stones in it." for k in range(12)]
+    assert _page_texts(spark, [page.format(s) for s in stories]) == stories
+
+
+@pytest.mark.parametrize("part", ["<a href=x ", "<!x", "<div>", "</x>", "<b>", '<a "x', "<p class='"])
+def test_parsing_time_grows_in_step_with_length(part):
+    seconds = []
+    for n in (20_000, 160_000):
+        start = time.process_time()
+        site_text.digest(site_text.parse(part * n))
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 24 * seconds[0] + 0.5
+
+
 def test_text_beside_articles(spark):
     story = "<p>A long story of the river and of all the stones in it.</p><p>It goes on for a while.</p>"
     text = "A long story of the river and of all the stones in it.\nIt goes on for a while."
@@ -248,3 +280,38 @@ def test_pipeline_stages_keep_the_columns(spark, docs, empty, tmp_path):
             assert out.columns[:len(docs.columns)] == docs.columns
             assert number == len(corpus_pipeline.STAGES) - 1 or len(out.columns) == len(docs.columns)
             out.count()
+
+
+STAGE = dict(corpus_pipeline.STAGES)
+ROW = "doc_id long, text string, lang string, source string, n_chars long, text_digest string, copy int, toxicity int"
+
+
+def _rows_after(spark, stage, rows, folder="", schema=ROW):
+    out = STAGE[stage](spark, spark.createDataFrame([(*r, None, "a", 1, "own", 2, 3) for r in rows], schema).repartition(3), folder)
+    assert out.columns == schema.replace(" ", ",").split(",")[::3] and {tuple(r)[2:] for r in out.collect()} <= {(None, "a", 1, "own", 2, 3)}
+    return sorted(((r["doc_id"], r["text"]) for r in out.collect()), key=repr)
+
+
+def test_near_duplicate_stage_keeps_one_document_of_each_text(spark):
+    river, stone = ("the river runs past the old mill and on to the sea", "every stone in this wall was laid by hand long ago")
+    rows = [(5, river), (5, stone), (5, stone), (7, river), (3, "a third text about nothing much at all"), (None, stone), (None, "only here, and without an id"),
+            (9, None), (8, "")]
+    assert _rows_after(spark, "near-duplicates", rows) == sorted(
+        [(5, river), (5, stone), (3, rows[4][1]), (None, rows[6][1]), (8, "")], key=repr)
+
+
+def test_mixing_stage_gives_each_row_its_own_copies(spark):
+    # One source, whose target is its own size: every document is taken once.
+    rows = [(5, "one two"), (5, "three four five"), (6, "one two"), (None, "six"), (7, None), (8, "seven"), (8, "seven")]
+    assert _rows_after(spark, "mixing", rows) == sorted(rows, key=repr)
+
+
+def test_filter_stages_drop_the_rejected_rows_alone(spark, tmp_path):
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices(["stone", "river", "light", "house", "green", "walk"], k=30)) + " vile vile vile $$$ !!!" * (k % 3 == 0) * 3
+             for k in range(240)]
+    spark.createDataFrame([(k, int(k % 3 != 0), int(k % 3 == 0)) for k in range(240)], "doc_id long, quality int, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    for stage in ("toxicity", "quality"):
+        kept = _rows_after(spark, stage, [*enumerate(texts), (1, texts[1])], str(tmp_path))
+        assert kept == sorted([(k, t) for k, t in [*enumerate(texts), (1, texts[1])] if k % 3], key=repr)
