@@ -6,45 +6,68 @@ which are written as Parquet in between, so a lost executor never repeats an ear
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinis.llm import byte_bpe, mixing, quality, simhash, toxicity
+from affinis.llm.common import free_name
 from affinis.session import run_folder
 from affinis.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the labelled ones, doesn't reject."""
+    """Documents that the toxicity model, trained on the labelled ones, doesn't reject.
+
+    Rows are judged one by one: repeated ones share their fate, and null texts count as empty.
+    """
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"), toxicity.training_fold(F.col("id")))
-    return toxicity.with_scores(docs, model, "_toxicity").where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    return toxicity.with_scores(docs, model, score).where(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that their nearest labelled neighbours vote to keep."""
+    """Documents that their nearest labelled neighbours vote to keep, judged row by row as above."""
     voters = quality.fit(docs, read_table(spark, sf_dir, "labels"), quality.training_fold(F.col("id")))
-    return quality.with_scores(docs, voters, "_quality").where(F.col("_quality") >= quality.THRESHOLD).drop("_quality")
+    score = free_name(docs, "quality")
+    return quality.with_scores(docs, voters, score).where(F.col(score) >= quality.THRESHOLD).drop(score)
+
+
+def _text_digest() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id.
+    """One document of each group of near-duplicates: the one with the smallest id, or without an id if none has one.
 
-    Documents without an id can't be told apart and stay.
+    Documents are told apart by id and text, so different texts with one id are judged separately,
+    and of rows that repeat both, one stays.
     """
-    first = simhash.near_duplicates(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    digest = free_name(docs, "text_digest")
+    marked = docs.withColumn(digest, _text_digest())
+    found = simhash.near_duplicates(marked, keep=(digest,))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest)
+    first = found.groupBy("class").agg(F.min(row).alias("row")).select(
+        F.coalesce("row.doc_id", F.lit(0)).alias("id"), "row.no_id", F.col(f"row.{digest}").alias("text"))
+    same = ((F.coalesce(marked["doc_id"].cast("long"), F.lit(0)) == first["id"]) & (marked["doc_id"].isNull() == first["no_id"])
+            & (marked[digest] == first["text"]))
+    return marked.join(first, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the target mix of sources takes it."""
-    copies = mixing.mix(docs.where("doc_id is not null")).select("doc_id", F.col("copies").cast("int").alias("_copies"))
-    return (docs.join(copies, "doc_id", "left").select(*docs.columns, F.explode(F.array_repeat(
-        F.lit(0), F.coalesce("_copies", F.lit(1)))).alias("_copy")).drop("_copy"))
+    """Every document as often as the target mix of sources takes it.
+
+    Documents are told apart by id, source and text; rows that repeat all three are taken together.
+    """
+    key, copy = free_name(docs, "row_key"), free_name(docs, "copy")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "source", _text_digest()))
+    taken = mixing.mix(keyed.select(F.col(key).alias("doc_id"), "source", "text")).groupBy(F.col("doc_id").alias(key)).agg(
+        F.sum("copies").cast("int").alias(copy))
+    return (keyed.dropDuplicates([key]).join(taken, key)
+            .withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(copy)))).select(*docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the byte-level BPE ids of their texts."""
+    """Every row with the byte-level BPE ids of its text; null texts have none."""
     return byte_bpe.encode_texts(docs, byte_bpe.rank_file())
 
 
