@@ -1,11 +1,13 @@
 """Quality scores by a vote of the most similar labelled documents.
 
-Texts are compared by how they are written: triples of character classes (letters by case, digits,
-blanks, kinds of punctuation) and repeated words and phrases are their terms.  A truncated singular
+Texts are compared by what they say and how they are written: their terms are words, triples of character
+classes (letters by case, digits, blanks, kinds of punctuation) and repeated words and phrases.  A truncated singular
 value decomposition of the labelled sample's weighted term counts gives each text a short
 latent-semantic vector.  The labelled vectors have a fixed maximum number and go to every task, which
 multiplies them with its documents block by block; each document's nearest neighbours vote with
 their cosine as weight.
+
+Rows are scored one by one, so repeated ones score alike, and of equally similar neighbours any may vote.
 """
 
 from __future__ import annotations
@@ -41,7 +43,10 @@ _CLASS[128:] = 0  # letters outside ASCII
 _TRIPLES = 1 << 12
 #: Repeats of a word at these distances, and of a run of so many words, are terms as well.
 _LAGS, _RUN = (1, 2), 3
-TERMS = _TRIPLES + len(_LAGS) + 1
+_STYLE = _TRIPLES + len(_LAGS) + 1
+#: Words share so many terms, dealt by hash.
+_WORDS = 1 << 12
+TERMS = _STYLE + _WORDS
 
 
 def term_counts(column: pa.Array) -> np.ndarray:
@@ -55,6 +60,8 @@ def term_counts(column: pa.Array) -> np.ndarray:
     counts[:, :_TRIPLES] = np.bincount((rows[:-2] * _TRIPLES + codes)[inside], minlength=len(column) * _TRIPLES
                                        ).reshape(len(column), _TRIPLES)
     words, of = word_hashes(column)
+    counts[:, _STYLE:] = np.bincount(of * _WORDS + (words >> np.uint64(40)).astype(np.int64) % _WORDS, minlength=len(column) * _WORDS
+                                     ).reshape(len(column), _WORDS)
     for k, lag in enumerate(_LAGS):
         same = (words[lag:] == words[:-lag]) & (of[lag:] == of[:-lag])
         counts[:, _TRIPLES + k] = np.bincount(of[lag:][same], minlength=len(column))
@@ -63,7 +70,7 @@ def term_counts(column: pa.Array) -> np.ndarray:
     runs, of = runs[whole], of[:-2][whole]
     order = np.lexsort((runs, of))
     again = (np.diff(runs[order]) == 0) & (np.diff(of[order]) == 0)
-    counts[:, -1] = np.bincount(of[order][1:][again], minlength=len(column))
+    counts[:, _STYLE - 1] = np.bincount(of[order][1:][again], minlength=len(column))
     return counts
 
 

@@ -282,6 +282,31 @@ def test_pipeline_stages_keep_the_columns(spark, docs, empty, tmp_path):
             out.count()
 
 
+def _plain_texts(n=400):
+    """Made-up texts in ordinary punctuation; every other one is written like an advertisement."""
+    draw = random.Random(1)
+    plain, poor = "river stone light house morning letter".split(), "cheap click offer winner bonus pills".split()
+    common = "the and of to in a is it for on with as by at from this".split()
+    return [" ".join(" ".join(draw.choices(poor if k % 2 else plain, k=3) + draw.choices(common, k=12)).capitalize() + "." for _ in range(4))
+            for k in range(n)]
+
+
+def test_quality_knows_poor_text_by_its_words():
+    texts = _plain_texts()
+    voters = quality.train(texts[:300], np.arange(300) % 2)
+    scores = voters.score(pa.array(texts[300:], pa.large_string()))
+    assert np.mean((scores >= 0.5) == np.arange(100) % 2) > 0.95
+
+
+def test_quality_scores_equal_a_vote_by_hand():
+    texts = _plain_texts(90)
+    voters = quality.train(texts[:60], np.arange(60) % 3 == 0)
+    column = pa.array(texts[60:], pa.large_string())
+    for score, vector in zip(voters.score(column), voters.vectors_of(column), strict=True):
+        nearest = sorted(((float(vector @ v), label) for v, label in zip(voters.vectors, voters.labels, strict=True)), reverse=True)[:15]
+        assert np.isclose(score, sum(c ** 8 * label for c, label in nearest) / sum(c ** 8 for c, _ in nearest), atol=1e-4)
+
+
 STAGE = dict(corpus_pipeline.STAGES)
 ROW = "doc_id long, text string, lang string, source string, n_chars long, text_digest string, copy int, toxicity int"
 
