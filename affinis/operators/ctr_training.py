@@ -17,8 +17,8 @@ Kinds:
 * ``wide_deep``: ``0.5 * (deep + wide)`` with the wide unit over ``x``;
 * ``wide_deep_crossed``: one linear unit over the deep output and a one-hot of ``bucket``;
 * ``deepfm``: four embedding dot products (movie.user, movie genre.user genre, movie
-  genre.user, movie.user genre) and ReLU layers over the four embeddings, joined in one
-  linear unit; no first-order term.
+  genre.user, movie.user genre) and the ReLU layers of ``mlp``, joined in one linear unit; no
+  first-order term.
 """
 
 from __future__ import annotations
@@ -41,8 +41,7 @@ _GRAD_SCHEMA = T.StructType([T.StructField("i", T.LongType()), T.StructField("v"
 def layout(kind: str, hidden: tuple[int, int]) -> dict[str, tuple[int, ...]]:
     """Parameter names and shapes of a model kind."""
     shapes = {"E_m": (MOVIES, SIZE), "E_u": (USERS, SIZE), "E_g": (GENRES, SIZE)}
-    inputs = 4 * SIZE if kind == "deepfm" else 7 + 10 * SIZE
-    shapes.update({"W1": (inputs, hidden[0]), "b1": (hidden[0],),
+    shapes.update({"W1": (7 + 10 * SIZE, hidden[0]), "b1": (hidden[0],),
                    "W2": (hidden[0], hidden[1]), "b2": (hidden[1],),
                    "w3": (hidden[1],), "b3": (1,)})
     if kind == "wide_deep":
@@ -86,11 +85,7 @@ def make_model(kind: str):
 
         em, eu = look(P["E_m"], m), look(P["E_u"], u)
         eg = [look(P["E_g"], g[:, k]) for k in range(g.shape[1])]
-        if kind == "deepfm":
-            parts = [em, eu, eg[0], eg[3]]
-        else:
-            parts = [x, em, eu] + eg
-        z = np.hstack(parts)
+        z = np.hstack([x, em, eu] + eg)
         a1 = z @ P["W1"] + P["b1"]
         h1 = np.maximum(a1, 0)
         a2 = h1 @ P["W2"] + P["b2"]
@@ -139,10 +134,6 @@ def make_model(kind: str):
             np.add.at(gE[name], idx[ok], grad[ok])
 
         if kind == "deepfm":
-            scatter("E_m", m, dz[:, 0:SIZE])
-            scatter("E_u", u, dz[:, SIZE:2 * SIZE])
-            scatter("E_g", g[:, 0], dz[:, 2 * SIZE:3 * SIZE])
-            scatter("E_g", g[:, 3], dz[:, 3 * SIZE:4 * SIZE])
             G["wf"] = dots.T @ d
             owners = [("E_m", m, "E_u", u), ("E_g", g[:, 0], "E_g", g[:, 3]),
                       ("E_g", g[:, 0], "E_u", u), ("E_m", m, "E_g", g[:, 3])]
@@ -150,12 +141,11 @@ def make_model(kind: str):
                 w = (d * P["wf"][k])[:, None]
                 scatter(na, ia, w * b)
                 scatter(nb, ib, w * a)
-        else:
-            scatter("E_m", m, dz[:, 7:7 + SIZE])
-            scatter("E_u", u, dz[:, 7 + SIZE:7 + 2 * SIZE])
-            for k in range(g.shape[1]):
-                lo = 7 + (2 + k) * SIZE
-                scatter("E_g", g[:, k], dz[:, lo:lo + SIZE])
+        scatter("E_m", m, dz[:, 7:7 + SIZE])
+        scatter("E_u", u, dz[:, 7 + SIZE:7 + 2 * SIZE])
+        for k in range(g.shape[1]):
+            lo = 7 + (2 + k) * SIZE
+            scatter("E_g", g[:, k], dz[:, lo:lo + SIZE])
         G.update(gE)
         return p, loss, G
 
@@ -211,8 +201,6 @@ def on_raw_numbers(params: dict[str, np.ndarray], kind: str, mean: np.ndarray,
                    deviation: np.ndarray) -> dict[str, np.ndarray]:
     """The same model for numbers that aren't standardised: mean and deviation move into the
     weights and biases that read ``x``."""
-    if kind == "deepfm":
-        return params
     w1 = params["W1"].copy()
     w1[:len(mean)] /= deviation[:, None]
     out = {**params, "W1": w1, "b1": params["b1"] - mean @ w1[:len(mean)]}

@@ -53,6 +53,20 @@ def running_total(df: DataFrame, key: str, order: Sequence[str | Column], value:
             .withColumn(out, total).drop("_task", "_local", "_before"))
 
 
+def latest_value(df: DataFrame, key: str, order: Sequence[str | Column], value: str, out: str) -> DataFrame:
+    """Attach ``out``, the ``value`` of the last row of the same ``key`` up to this one where it isn't null."""
+    rows = _pieces(df, key, order)
+    within = (Window.partitionBy(key, "_task").orderBy(*_cols(order))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    filled = rows.withColumn("_local", F.last(value, ignorenulls=True).over(within))
+    last = F.row_number().over(Window.partitionBy(key, "_task").orderBy(*[F.desc_nulls_last(c) for c in order]))
+    pieces = (filled.withColumn("_n", last).where("_n = 1")
+              .withColumn("_before", F.last("_local", ignorenulls=True).over(earlier)).where("_before is not null"))
+    return (_stitch(filled, pieces, key, "_before")
+            .withColumn(out, F.coalesce("_local", "_before")).drop("_task", "_local", "_before"))
+
+
 def with_position(df: DataFrame, key: str, order: Sequence[str | Column], pos: str = "pos") -> DataFrame:
     """Attach ``pos``, the 0-based rank of each row within ``key`` under ``order``.
 

@@ -129,7 +129,7 @@ def _train_and_score(spark: SparkSession, data_dir: str, kind: str, hidden: tupl
     scored = ctr_training.predict(test, kind, ctr_training.on_raw_numbers(params, kind, mean, deviation),
                                   keep=("line_no", "label"))
     metrics = evaluate_scores(scored)
-    _log.info("%s test log loss %s, area under ROC %s", kind, metrics["log_loss"], metrics["auc"])
+    _log.warning("%s test log loss %s, area under ROC %s", kind, metrics["log_loss"], metrics["auc"])
     return scored.select("line_no", "score")
 
 
@@ -156,7 +156,7 @@ def train_wide_deep_crossed_ctr(spark: SparkSession, data_dir: str, epochs: int
 
 
 def train_deepfm_ctr(spark: SparkSession, data_dir: str, epochs: int = 30, lr: float = 0.005,
-                     seed: int = 42, l2: float = 1e-2) -> DataFrame:
+                     seed: int = 42) -> DataFrame:
     """DeepFM-style click model: four embedding dot products and a 64-64 ReLU MLP over the
-    embeddings in one linear unit; scores of the 'test' samples."""
-    return _train_and_score(spark, data_dir, "deepfm", (64, 64), epochs, lr, seed, l2)
+    numbers and all embeddings in one linear unit; scores of the 'test' samples."""
+    return _train_and_score(spark, data_dir, "deepfm", (64, 64), epochs, lr, seed)

@@ -15,6 +15,7 @@ from affinis.functions.genres import canonical_genre
 from affinis.operators import sequences as seq
 from affinis.operators import stats
 from affinis.operators.dimensions import latest_per_key, merge_latest
+from affinis.operators.ordering import latest_value
 from affinis.session import run_database, run_folder
 from affinis.sources import catalog
 from affinis.sources.tables import SCHEMAS, read_table
@@ -347,6 +348,29 @@ GROUP BY etl_date
 # ---------------------------------------------------------------------------------------------
 # Catalog joins: genres, features and affinities
 
+def ratings_with_profile_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ratings row with the rater's name, country and segment as they stood when the rating was given.
+
+    Ratings and profile versions are put in one order of time per user, and each rating takes the latest version before it, so
+    neither users with many ratings nor those with many versions multiply rows.  Without a version that old, the values are null.
+    """
+    profile = ["username", "country", "segment"]
+    ratings = read_table(spark, data_dir, "ratings").select(
+        "user_id", F.timestamp_seconds("rated_at").alias("at"), F.lit(1).alias("kind"), F.struct("movie_id", "rating", "rated_at").alias("row"))
+    versions = read_table(spark, data_dir, "users").select(
+        "user_id", F.col("updated_at").alias("at"), F.lit(0).alias("kind"), F.struct(*profile, F.col("updated_at").alias("profile_since")).alias("version"))
+    events = ratings.unionByName(versions, allowMissingColumns=True)
+    found = latest_value(events, "user_id", ["at", "kind"], "version", "then").where("kind = 1")
+    return found.select("user_id", "row.*", *[F.col(f"then.{c}").alias(c) for c in [*profile, "profile_since"]])
+
+
+RATINGS_WITH_PROFILE_THEN_SQL = """
+WITH v AS (SELECT DISTINCT ON (user_id, updated_at) * FROM users)
+SELECT r.user_id, r.movie_id, r.rating, r.rated_at, v.username, v.country, v.segment, v.updated_at
+FROM ratings r ASOF LEFT JOIN v ON v.user_id = r.user_id AND v.updated_at <= to_timestamp(r.rated_at)
+"""
+
+
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per genre token of each movie: 1-based position, token as stored, token count."""
     movies = read_table(spark, data_dir, "movies").where(F.col("genres").isNotNull())

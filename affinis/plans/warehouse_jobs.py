@@ -172,13 +172,13 @@ def save_table_overwrite(spark: SparkSession, data_dir: str, target: str | None
 SAVE_TABLE_OVERWRITE_SQL = "SELECT movie_id, title FROM movies"
 
 
-def append_ratings_parquet(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def append_ratings_parquet(spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "append") -> DataFrame:
     """Append the valid ratings ``(user_id, movie_id, rating, rated_at)`` to a Parquet folder
-    and return the folder as read back."""
+    and return the folder as read back.  With ``mode`` "error" an existing folder is left as it is, and the job fails."""
     target = path or run_folder(spark, "valid-ratings")
     valid = read_table(spark, data_dir, "ratings").where(seq.is_valid_rating()).select(
         "user_id", "movie_id", "rating", "rated_at")
-    files.write_parquet(valid, target, mode="append")
+    files.write_parquet(valid, target, mode)
     return spark.read.parquet(target)
 
 
@@ -188,6 +188,45 @@ WHERE rating IS NOT NULL AND rating >= 0.5 AND rating <= 5.0
 """
 
 
+#: Columns that refer to a key of another table: table, column, parent table, its key.
+REFERENCES = [
+    ("ratings", "user_id", "users", "user_id"), ("ratings", "movie_id", "movies", "movie_id"),
+    ("follows", "src", "users", "user_id"), ("follows", "dst", "users", "user_id"),
+    ("citations", "citing", "papers", "paper_id"), ("citations", "cited", "papers", "paper_id"),
+    ("db_attributes", "attrelid", "db_relations", "oid"), ("db_comments", "objoid", "db_relations", "oid"),
+]
+
+
+def warehouse_reference_audit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """For each reference between tables: its rows, those that point to nothing, and how many keys are missing.
+
+    The missing keys are kept at ``path`` with their numbers of rows.  Each table is reduced to its keys
+    before it meets its parent, so frequent keys cost no more than others.
+    """
+    names = ["table_name", "column_name", "parent_table"]
+    keys = None
+    for table, column, parent, key in REFERENCES:
+        own = read_table(spark, data_dir, table).groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        known = read_table(spark, data_dir, parent).select(F.col(key).alias("key"), F.lit(True).alias("known")).distinct()
+        found = own.join(known, "key", "left").select(
+            *[F.lit(v).alias(n) for n, v in zip(names, (table, column, parent), strict=True)], "key", "n", F.col("known").isNull().alias("missing"))
+        keys = found if keys is None else keys.unionByName(found)
+    target = path or run_folder(spark, "missing-keys")
+    files.write_parquet(keys.where("missing").select(*names, "key", F.col("n").alias("rows")), target, "error")
+    missing = spark.read.parquet(target).groupBy(*names).agg(F.sum("rows").alias("orphan_rows"), F.count(F.lit(1)).alias("missing_keys"))
+    totals = None
+    for table, column, parent, _ in REFERENCES:
+        own = read_table(spark, data_dir, table).agg(F.count(F.lit(1)).alias("rows")).select(
+            *[F.lit(v).alias(n) for n, v in zip(names, (table, column, parent), strict=True)], "rows")
+        totals = own if totals is None else totals.unionByName(own)
+    return totals.join(missing, names, "left").fillna(0, ["orphan_rows", "missing_keys"])
+
+
+WAREHOUSE_REFERENCE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}', '{c}', '{p}', count(*), count(*) FILTER (NOT known), count(DISTINCT k) FILTER (NOT known) "
+    f"FROM (SELECT {c} AS k, {c} IN (SELECT {key} FROM {p}) AS known FROM {t})" for t, c, p, key in REFERENCES)
+
+
 def people_json_to_parquet(spark: SparkSession, json_path: str, path: str | None = None) -> DataFrame:
     """Read JSON-lines person records with an inferred schema, keep ``name`` and ``age`` and
     append them to a Parquet folder; returns the folder as read back."""

@@ -45,9 +45,10 @@ def test_scores_match_numpy(spark, feats, kind):
         assert got[r["line_no"]] == pytest.approx(w, rel=1e-9, abs=1e-12)
 
 
-def test_training_beats_chance_on_held_out_rows(spark, sf0001):
+@pytest.mark.parametrize("train", [cj.train_embedding_mlp_ctr, cj.train_deepfm_ctr])
+def test_training_beats_chance_on_held_out_rows(spark, sf0001, train):
     data = sf0001.replace("sf0.001", "sf0.1")
-    scored = cj.train_embedding_mlp_ctr(spark, data)
+    scored = train(spark, data)
     labels = cj.assemble_features(spark, data)
     metrics = cj.evaluate_scores(scored, labels)
     assert metrics["auc"] >= 0.65
@@ -59,7 +60,7 @@ def test_every_test_sample_is_scored_without_training_samples(spark, sf001):
     assert len(scores) == splits["test"] and all(0 < s < 1 for s in scores)
 
 
-@pytest.mark.parametrize("kind", ["mlp", "wide_deep"])
+@pytest.mark.parametrize("kind", ["mlp", "wide_deep", "deepfm"])
 def test_finished_models_take_raw_numbers(kind):
     from affinis.operators import ctr_training as ct
     rng = np.random.default_rng(2)

@@ -9,7 +9,7 @@ EXACT = ["count_by", "count_by_class", "profile_columns", "drop_null_rows", "tra
          "class_values_not_null", "top_rows", "slice_rows", "box_stats", "class_density",
          "ratings_validation_report", "movie_genres", "movie_genre_rating_report",
          "user_movie_affinity", "lookup_embeddings", "fill_null_defaults",
-         "ratings_latest_per_pair", "users_profile_upsert"]
+         "ratings_latest_per_pair", "users_profile_upsert", "ratings_with_profile_then"]
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -119,6 +119,21 @@ def test_weighted_walks(spark, sf001):
     assert _within_se({"all": starts}, {"all": {s: w / total for s, w in out_w.items()}})
 
 
+def test_papers_are_classified_better_than_by_the_commonest_topic(spark, sf0001):
+    data = sf0001.replace("sf0.001", "sf0.1")
+    got = dict(rows_of(wj.classify_papers_from_walks(spark, data)))
+    papers = sql_rows(data, "SELECT paper_id, topic, in_train FROM papers")
+    assert set(got) == {p[0] for p in papers}
+    common = Counter(t for _, t, trained in papers if trained and t is not None).most_common(1)[0][0]
+    held_out = [(p, t) for p, t, trained in papers if not trained and t is not None]
+    assert sum(got[p] == t for p, t in held_out) > 1.2 * sum(t == common for _, t in held_out)
+
+
+def test_topic_scores(spark):
+    found = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (2, 1)], "topic int, predicted int")
+    assert dict(rows_of(wj.topic_scores(found))) == {0: pytest.approx(2 / 3), 1: 0.5, 2: 0}
+
+
 def test_weighted_sample_never_draws_zero_weight(spark):
     items = spark.createDataFrame([(0, 0.1), (1, 0.0), (2, 0.7), (3, 0.2)], "value int, weight double")
     got = Counter(v for _, v in rows_of(weighted_sample(spark, items, "value", "weight", 20000)))
