@@ -1,20 +1,17 @@
 """Structured Streaming jobs over the rating feed.
 
-The feed is a folder of Parquet files that arrive in ingestion order.  Every job:
+The feed is a folder of Parquet files.  Files are expected in ingestion order, but one that arrives days late
+counts in full.  Every job:
 
 * reads the folder with ``readStream`` and a declared schema, a bounded number of files per
   micro-batch;
-* drops re-sent copies with a stateful ``dropDuplicates`` over all columns under a watermark
-  on ``ingested_at`` (copies carry the same ``ingested_at``, so the state only has to cover
-  the watermark delay and is evicted behind it);
+* drops re-sent copies by a table of row digests, kept by day of ``ingested_at``.  A copy carries the same
+  ``ingested_at``, so a micro-batch is compared with the days that it holds and with nothing else;
 * writes each micro-batch with ``foreachBatch`` into a ``batch=<id>`` sub-folder in overwrite
   mode, so a micro-batch replayed after a failure replaces its own output instead of adding
-  to it; progress (offsets and dedup state) is recorded in the checkpoint folder, so a
-  restart resumes after the last committed batch.
+  to it; progress is recorded in the checkpoint folder, so a restart resumes after the last committed batch.
 
-Result tables are read back from the sink folders; incremental per-batch deltas are summed
-on read, which is a partial aggregate over a table bounded by the number of result keys per
-batch.
+Result tables are merged with every micro-batch: each writes a new version of the whole table, and readers take the newest.
 """
 
 from __future__ import annotations
@@ -24,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from affinis.operators import sequences as seq
+from affinis.session import cut_lineage
 from affinis.sources.tables import SCHEMAS
 
-DEDUP_DELAY = "1 day"
 LATE_AFTER_SECONDS = 24 * 3600
+#: Parts that likes are kept in, by a hash of the user.
+LIKE_PARTS = 16
 
 
 def read_rating_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -36,170 +35,164 @@ def read_rating_stream(spark: SparkSession, feed_dir: str, files_per_trigger: in
             .option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir))
 
 
-def without_copies(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop rows equal in every column to an earlier row, with state bounded by ``delay``."""
-    return stream.withWatermark("ingested_at", delay).dropDuplicates(stream.columns)
+def without_copies(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """The rows of a micro-batch that equal no other row of it or of an earlier one in every column.
+
+    Their digests are added to ``seen_dir``.  A replayed batch looks at earlier batches only.
+    """
+    spark = batch.sparkSession
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in batch.columns]
+    marked = cut_lineage(batch.dropDuplicates().withColumn("_row", F.md5(F.concat_ws("\x1f", *values)))
+                         .withColumn("_day", F.coalesce(F.to_date("ingested_at"), F.lit("1970-01-01").cast("date"))))
+    if batch_id:
+        days = [r[0] for r in marked.select("_day").distinct().collect()]
+        seen = (spark.read.schema("_row string, _day date, batch long").parquet(seen_dir)
+                .where((F.col("batch") < batch_id) & F.col("_day").isin(days)))
+        marked = cut_lineage(marked.join(seen, ["_day", "_row"], "left_anti"))
+    marked.select("_row", "_day").write.mode("overwrite").partitionBy("_day").parquet(f"{seen_dir}/batch={batch_id}")
+    return marked.drop("_row", "_day")
 
 
 def clean_channel(c: str = "channel") -> Column:
     return F.lower(F.trim(F.col(c)))
 
 
-def _batch_writer(targets):
-    """foreachBatch function writing each (path, transform) output under ``batch=<id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if len(targets) > 1:
-            batch = batch.persist()
-        for path, transform in targets:
-            transform(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        if len(targets) > 1:
-            batch.unpersist()
-    return write
-
-
-def _run(stream: DataFrame, targets, checkpoint: str) -> StreamingQuery:
-    query = (stream.writeStream.foreachBatch(_batch_writer(targets))
-             .option("checkpointLocation", checkpoint)
+def _merged(changes: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """The newest version of the table at ``path`` with ``changes`` added to its sums."""
+    if batch_id:
+        changes = changes.unionByName(changes.sparkSession.read.schema(changes.schema).parquet(f"{path}/batch={batch_id - 1}"))
+    sums = [c for c in changes.columns if c not in keys]
+    return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def _newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a merged table."""
+    versions = spark.read.parquet(path)
+    return versions.where(F.col("batch") == (versions.agg(F.max("batch")).first()[0] or 0)).drop("batch")
+
+
+def _run(stream: DataFrame, write, checkpoint: str) -> StreamingQuery:
+    query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
-def _read_deltas(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def ingest(spark: SparkSession, feed_dir: str, clean_dir: str, quarantine_dir: str,
            checkpoint: str, files_per_trigger: int = 1) -> None:
     """Append valid rows (channel trimmed and lower-cased) to ``clean_dir`` and invalid rows,
     with a ``reason``, to ``quarantine_dir``; re-sent copies are dropped."""
-    rows = without_copies(read_rating_stream(spark, feed_dir, files_per_trigger))
-    cols = rows.columns
+    reason = F.when(F.col("rating").isNull(), "rating missing").otherwise("rating out of range")
 
-    def valid(b: DataFrame) -> DataFrame:
-        return b.where(seq.is_valid_rating()).select(
-            *[clean_channel(c).alias(c) if c == "channel" else F.col(c) for c in cols])
-
-    def invalid(b: DataFrame) -> DataFrame:
-        reason = F.when(F.col("rating").isNull(), "rating missing").otherwise("rating out of range")
-        return b.where(~F.coalesce(seq.is_valid_rating(), F.lit(False))).withColumn("reason", reason)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = without_copies(batch, batch_id, f"{checkpoint}-seen")
+        (rows.where(seq.is_valid_rating()).withColumn("channel", clean_channel())
+         .write.mode("overwrite").parquet(f"{clean_dir}/batch={batch_id}"))
+        (rows.where(~F.coalesce(seq.is_valid_rating(), F.lit(False))).withColumn("reason", reason)
+         .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
 
-    _run(rows, [(clean_dir, valid), (quarantine_dir, invalid)], checkpoint)
+    _run(read_rating_stream(spark, feed_dir, files_per_trigger), write, checkpoint)
 
 
 def ingested_rows(spark: SparkSession, clean_dir: str) -> DataFrame:
-    return _read_deltas(spark, clean_dir, SCHEMAS["ratings"]).drop("batch").select(
+    return spark.read.schema(SCHEMAS["ratings"]).parquet(clean_dir).select(
         "user_id", "movie_id", "rating", "rated_at", "ingested_at", "channel", "etl_date")
 
 
-def _valid_rows(stream: DataFrame) -> DataFrame:
-    return without_copies(stream).where(seq.is_valid_rating())
-
-
 def maintain_movie_stats(spark: SparkSession, feed_dir: str, counts_dir: str, raters_dir: str,
                          checkpoint: str, files_per_trigger: int = 1) -> None:
-    """Per micro-batch, add the new distinct valid rows' count and rating sum per movie to
-    ``counts_dir``, and the movie's new distinct raters to ``raters_dir``.
+    """Keep the distinct valid rows' count and rating sum per movie in ``counts_dir``, and the number of the
+    movie's distinct raters in ``raters_dir``.
 
-    Two queries share the feed: one deduplicates whole rows, the other ``(movie_id,
-    user_id)`` pairs (its state is the set of pairs seen, the minimum an exact distinct count
-    must remember)."""
+    Two queries share the feed: one drops copied rows, the other repeated ``(movie_id, user_id)`` pairs.  Its state is
+    the set of pairs seen, the minimum an exact distinct count must remember; the RocksDB state store keeps it on disk."""
     stream = read_rating_stream(spark, feed_dir, files_per_trigger)
 
-    def counts(b: DataFrame) -> DataFrame:
-        return b.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
-                                         F.sum("rating").alias("total"))
+    def counts(batch: DataFrame, batch_id: int) -> None:
+        own = without_copies(batch, batch_id, f"{checkpoint}-seen").where(seq.is_valid_rating()).groupBy("movie_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+        _merged(own, counts_dir, batch_id, ["movie_id"]).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
 
-    def raters(b: DataFrame) -> DataFrame:
-        return b.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users"))
+    def raters(batch: DataFrame, batch_id: int) -> None:
+        own = batch.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users"))
+        _merged(own, raters_dir, batch_id, ["movie_id"]).write.mode("overwrite").parquet(f"{raters_dir}/batch={batch_id}")
 
-    _run(_valid_rows(stream), [(counts_dir, counts)], f"{checkpoint}/rows")
+    _run(stream, counts, f"{checkpoint}/rows")
     pairs = stream.where(seq.is_valid_rating()).dropDuplicates(["movie_id", "user_id"])
-    _run(pairs, [(raters_dir, raters)], f"{checkpoint}/raters")
+    _run(pairs, raters, f"{checkpoint}/raters")
 
 
 def movie_stats(spark: SparkSession, counts_dir: str, raters_dir: str) -> DataFrame:
     """The result table: ``movie_id, n_ratings, avg_rating, n_users``."""
-    c = (spark.read.parquet(counts_dir).groupBy("movie_id")
-         .agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total")))
-    r = spark.read.parquet(raters_dir).groupBy("movie_id").agg(F.sum("n_users").alias("n_users"))
-    return c.join(r, "movie_id").select(
-        "movie_id", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("avg_rating"),
-        "n_users")
+    return _newest(spark, counts_dir).join(_newest(spark, raters_dir), "movie_id").select(
+        "movie_id", F.col("n").alias("n_ratings"), (F.col("total") / F.col("n")).alias("avg_rating"), "n_users")
 
 
 def is_late(max_delay_seconds: int = LATE_AFTER_SECONDS) -> Column:
-    return (F.unix_seconds(F.col("ingested_at")) - F.col("rated_at")) > max_delay_seconds
+    return F.unix_micros(F.col("ingested_at")) - F.col("rated_at") * 1_000_000 > max_delay_seconds * 1_000_000
 
 
 def maintain_hourly_channel_counts(spark: SparkSession, feed_dir: str, counts_dir: str,
                                    late_dir: str, checkpoint: str,
                                    files_per_trigger: int = 1) -> None:
-    """Per micro-batch, add on-time distinct valid rows' count and rating sum per (UTC hour
-    of ``rated_at``, channel) to ``counts_dir``; rows more than a day late go to
-    ``late_dir``."""
-    rows = _valid_rows(read_rating_stream(spark, feed_dir, files_per_trigger))
+    """Keep the on-time distinct valid rows' count and rating sum per (UTC hour of ``rated_at``, channel)
+    in ``counts_dir``; rows more than a day late go to ``late_dir``."""
     hour = F.timestamp_seconds(F.col("rated_at") - F.pmod(F.col("rated_at"), F.lit(3600)))
     channel = F.coalesce(clean_channel(), F.lit("unknown"))
 
-    def on_time(b: DataFrame) -> DataFrame:
-        return (b.where(~is_late()).groupBy(hour.alias("hour"), channel.alias("channel"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
-
-    def late(b: DataFrame) -> DataFrame:
-        return b.where(is_late())
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = without_copies(batch, batch_id, f"{checkpoint}-seen").where(seq.is_valid_rating())
+        rows.where(is_late()).write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
+        own = (rows.where(~is_late()).groupBy(hour.alias("hour"), channel.alias("channel"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
+        _merged(own, counts_dir, batch_id, ["hour", "channel"]).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
 
-    _run(rows, [(counts_dir, on_time), (late_dir, late)], checkpoint)
+    _run(read_rating_stream(spark, feed_dir, files_per_trigger), write, checkpoint)
 
 
 def hourly_channel_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    d = spark.read.parquet(counts_dir)
-    return (d.groupBy("hour", "channel").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-            .select("hour", "channel", "n", (F.col("total") / F.col("n")).alias("avg_rating")))
+    """The result table: ``hour, channel, n, avg_rating``."""
+    return _newest(spark, counts_dir).select("hour", "channel", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
 
 
 def maintain_transition_counts(spark: SparkSession, feed_dir: str, likes_dir: str,
-                               deltas_dir: str, checkpoint: str,
+                               counts_dir: str, checkpoint: str,
                                files_per_trigger: int = 1) -> None:
     """Keep movie-to-movie transition counts of consecutive likes up to date.
 
     A like arriving late is placed in its user's sequence by ``rated_at``: it replaces the
     pair it splits by two new ones.  Per micro-batch, only the users with new likes are
     re-sequenced: their pairs before and after adding the batch are counted and the signed
-    difference is written to ``deltas_dir``; the batch's likes are then added to
-    ``likes_dir``.  A replayed batch reads only the likes of earlier batches, so it rewrites
-    the same delta.  The result table is the sum of the deltas (:func:`transition_counts`).
+    difference is merged into ``counts_dir``; the batch's likes are then added to ``likes_dir``.
+    Likes are kept in parts by a hash of the user, and only the parts of users in the batch are read.  A
+    replayed batch reads only the likes of earlier batches, so it writes the same version again.
     """
     like_cols = ["user_id", "movie_id", "rating", "rated_at"]
-    likes_schema = SCHEMAS["ratings"]
-    empty = spark.createDataFrame([], likes_schema).select(*like_cols)
-    empty.write.mode("overwrite").parquet(f"{likes_dir}/batch=-1")
-    rows = _valid_rows(read_rating_stream(spark, feed_dir, files_per_trigger)).where(
-        F.col("rating") >= seq.LIKE_THRESHOLD)
+    schema = "user_id long, movie_id long, rating double, rated_at long, part int, batch long"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*like_cols).persist()
-        history = (spark.read.parquet(likes_dir).where(F.col("batch") < batch_id)
-                   .select(*like_cols))
-        users = new.select("user_id").distinct()
-        old = history.join(users, "user_id", "left_semi")
+        likes = without_copies(batch, batch_id, f"{checkpoint}-seen").where(seq.is_valid_rating() & (F.col("rating") >= seq.LIKE_THRESHOLD))
+        new = cut_lineage(likes.select(*like_cols, F.pmod(F.xxhash64("user_id"), F.lit(LIKE_PARTS)).cast("int").alias("part")))
+        old = new.limit(0)
+        if batch_id:
+            users = new.select("user_id", "part").distinct()
+            parts = [r[0] for r in users.select("part").distinct().collect()]
+            old = (spark.read.schema(schema).parquet(likes_dir).where((F.col("batch") < batch_id) & F.col("part").isin(parts))
+                   .join(users, ["user_id", "part"], "left_semi"))
+        old, liked = old.select(*like_cols), new.select(*like_cols)
         before = seq.transition_counts(seq.adjacent_pairs(old)).withColumnRenamed("weight", "_b")
-        after = seq.transition_counts(seq.adjacent_pairs(old.unionByName(new)))
+        after = seq.transition_counts(seq.adjacent_pairs(old.unionByName(liked)))
         delta = (after.join(before, ["src", "dst"], "full")
                  .select("src", "dst", (F.coalesce("weight", F.lit(0))
                                         - F.coalesce("_b", F.lit(0))).alias("weight"))
                  .where(F.col("weight") != 0))
-        delta.write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}")
-        new.write.mode("overwrite").parquet(f"{likes_dir}/batch={batch_id}")
-        new.unpersist()
+        merged = _merged(delta, counts_dir, batch_id, ["src", "dst"]).where(F.col("weight") != 0)
+        merged.write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
+        new.write.mode("overwrite").partitionBy("part").parquet(f"{likes_dir}/batch={batch_id}")
 
-    query = (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(read_rating_stream(spark, feed_dir, files_per_trigger), write, checkpoint)
 
 
-def transition_counts(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """The result table ``src, dst, weight``: signed deltas summed per pair."""
-    d = spark.read.parquet(deltas_dir)
-    return (d.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-            .where(F.col("weight") > 0))
+def transition_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """The result table ``src, dst, weight``."""
+    return _newest(spark, counts_dir).select("src", "dst", "weight")
