@@ -32,8 +32,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.with_scores(docs, voters, score).where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
-def _text_digest() -> Column:
-    return F.md5(F.coalesce("text", F.lit("")))
+def _digest(*columns: str) -> Column:
+    """MD5 of the columns' values, nulls as empty texts."""
+    return F.md5(F.concat_ws("\x1f", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,15 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents are told apart by id and text, so different texts with one id are judged separately,
     and of rows that repeat both, one stays.
     """
-    digest = free_name(docs, "text_digest")
-    marked = docs.withColumn(digest, _text_digest())
-    found = simhash.near_duplicates(marked, keep=(digest,))
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest)
-    first = found.groupBy("class").agg(F.min(row).alias("row")).select(
-        F.coalesce("row.doc_id", F.lit(0)).alias("id"), "row.no_id", F.col(f"row.{digest}").alias("text"))
-    same = ((F.coalesce(marked["doc_id"].cast("long"), F.lit(0)) == first["id"]) & (marked["doc_id"].isNull() == first["no_id"])
-            & (marked[digest] == first["text"]))
-    return marked.join(first, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
+    row = free_name(docs, "row_digest")
+    marked = docs.withColumn(row, _digest("doc_id", "text"))
+    found = simhash.near_duplicates(marked, keep=(row,))
+    first = found.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")).select(f"first.{row}")
+    return marked.join(first, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents are told apart by id, source and text; rows that repeat all three are taken together.
     """
     key, copy = free_name(docs, "row_key"), free_name(docs, "copy")
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "source", _text_digest()))
+    keyed = docs.withColumn(key, F.xxhash64(_digest("doc_id", "source", "text")))
     taken = mixing.mix(keyed.select(F.col(key).alias("doc_id"), "source", "text")).groupBy(F.col("doc_id").alias(key)).agg(
         F.sum("copies").cast("int").alias(copy))
     return (keyed.dropDuplicates([key]).join(taken, key)
