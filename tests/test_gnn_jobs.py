@@ -152,6 +152,29 @@ def test_relational_outputs_and_gradient_match_numpy(spark):
     assert np.allclose(slope[places], _differences(loss, weights, places), atol=1e-7)
 
 
+def _losses(caplog):
+    return [r.args[1] for r in caplog.records if r.msg.startswith("epoch")]
+
+
+def test_trained_attention_beats_the_commonest_topic(spark, sf001, caplog):
+    got = {r["paper_id"]: r["predicted"] for r in gj.train_gat_citations(spark, sf001).collect()}
+    papers = duckdb.connect().execute(f"SELECT paper_id, topic, in_train FROM '{sf001}/papers.parquet'").fetchall()
+    common = Counter(t for _, t, trained in papers if trained and t is not None).most_common(1)[0][0]
+    held_out = [(p, t) for p, t, trained in papers if not trained and t is not None]
+    assert set(got) == {p[0] for p in papers} and set(got.values()) <= set(range(7))
+    assert sum(got[p] == t for p, t in held_out) > 1.5 * sum(t == common for _, t in held_out)
+    losses = _losses(caplog)
+    assert len(losses) == 30 and losses[-1] < losses[0]
+
+
+def test_relational_training_lowers_the_loss(spark, sf0001, caplog):
+    got = {r["user_id"]: r["predicted"] for r in gj.train_rgcn_user_segments(spark, sf0001).collect()}
+    users = duckdb.connect().execute(f"SELECT DISTINCT user_id FROM '{sf0001}/users.parquet'").fetchall()
+    assert set(got) == {u for u, in users} and set(got.values()) <= set(range(5))
+    losses = _losses(caplog)
+    assert len(losses) == 5 and losses[-1] < losses[0]
+
+
 def test_sum_vectors_is_exact_with_a_hub(spark):
     rows = [(0, [1.0, 2.0])] * 500 + [(1, [0.5, -0.5])]
     df = spark.createDataFrame(rows, "k long, v array<double>")
