@@ -155,3 +155,24 @@ def test_embeddings_separate_planted_communities(spark):
     within = [cos(emb[i], emb[j]) for i in range(10) for j in range(10) if i < j]
     across = [cos(emb[i], emb[j + 100]) for i in range(10) for j in range(10)]
     assert sum(within) / len(within) > sum(across) / len(across)
+
+
+@pytest.mark.parametrize(("p", "q"), [(0.25, 4.0), (4.0, 0.25), (1.0, 0.5)])
+def test_node2vec_steps_on_a_small_graph_with_loop_and_hub(spark, p, q):
+    edges = [(0, k, k) for k in range(1, 8)] + [(k, 0, 2) for k in range(1, 7)] + [(1, 1, 3), (1, 2, 5), (2, 3, 1), (3, 2, 4), (3, 1, 1)]
+    e = spark.createDataFrame(edges, "src long, dst long, weight long")
+    probabilities = defaultdict(dict)
+    for t, v, x, chance in rows_of(walks.node2vec_transitions(e, p, q)):
+        probabilities[t, v][x] = chance
+    steps = defaultdict(Counter)
+    got = rows_of(walks.node2vec_walks(spark, e, p, q, 400, 6))
+    assert len({r[:2] for r in got}) == len(got) == 8 * 400
+    for _, _, walk in got:
+        assert len(walk) == 6 or walk[-1] == 7
+        for t, v, x in zip(walk, walk[1:], walk[2:]):
+            steps[t, v][x] += 1
+    assert _within_se(steps, probabilities)
+
+
+def test_node2vec_walks_without_edges(spark):
+    assert walks.node2vec_walks(spark, spark.createDataFrame([], "src long, dst long, weight long")).count() == 0
