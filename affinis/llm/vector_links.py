@@ -31,7 +31,8 @@ AUDITED, MIN_RECALL = 48, 0.99
 _SLACK = 1e-4
 _QUERIES = 512
 
-_SHARD = "label int, dim int, ids binary, copies binary, vectors binary, sizes array<long>, layers array<binary>"
+_SHARD = ("label int, dim int, shard long, shards long, ids binary, copies binary, vectors binary, "
+          "sizes array<long>, layers array<binary>")
 
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
@@ -55,9 +56,10 @@ def _build_shard(table: pa.Table) -> pa.Table:
     order, sizes = Graph.order_and_sizes(mix(ids.astype(np.uint64)))
     graph = build(_unit(vectors[order]).astype(np.float32), sizes)
     return pa.Table.from_pylist([{
-        "label": table["label"][0].as_py(), "dim": dim, "ids": ids[order].tobytes(), "copies": copies[order].tobytes(),
+        "label": table["label"][0].as_py(), "dim": dim, "shard": table["shard"][0].as_py(), "shards": table["shards"][0].as_py(),
+        "ids": ids[order].tobytes(), "copies": copies[order].tobytes(),
         "vectors": vectors[order].tobytes(), "sizes": sizes, "layers": [t.tobytes() for t in graph.layers],
-    }], pa.schema([("label", pa.int32()), ("dim", pa.int32()), ("ids", pa.binary()), ("copies", pa.binary()),
+    }], pa.schema([("label", pa.int32()), ("dim", pa.int32()), ("shard", pa.int64()), ("shards", pa.int64()), ("ids", pa.binary()), ("copies", pa.binary()),
                    ("vectors", pa.binary()), ("sizes", pa.list_(pa.int64())), ("layers", pa.list_(pa.binary()))]))
 
 
@@ -142,8 +144,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, s
     totals = rows.groupBy("label", "dim").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("shards"))
     dealt = rows.join(totals, ["label", "dim"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
     shards = cut_lineage(dealt.groupBy("label", "dim", "shard").applyInArrow(_build_shard, _SHARD))
-    asking = shards.select("label", "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    found = cut_lineage(shards.join(asking, ["label", "dim"]).mapInArrow(
+    # Each shard's vectors are sent to every shard of their label, so that the shards of one label are asked in many tasks.
+    asking = shards.select("label", "dim", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"),
+                           F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    found = cut_lineage(shards.join(asking, ["label", "dim", "shard"]).mapInArrow(
         _query_shards(min_cosine), "id long, linked long, n long"))
     counts = found.where("linked is null").groupBy("id").agg(F.sum("n").alias("n"))
     classes = connected_components(found.where("linked is not null").select("id", "linked"), "id", "linked")
