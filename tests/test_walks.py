@@ -2,13 +2,16 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from affinis.operators import walks
 from affinis.operators.embeddings import train_word2vec
 from affinis.operators.sampling import weighted_sample
+from affinis.operators.walk_blocks import closing_steps
 from affinis.plans import walk_jobs as wj
+from affinis.session import checkpoint_root
 from comparison import assert_same, rows_of, sql_rows
 
 
@@ -176,3 +179,25 @@ def test_node2vec_steps_on_a_small_graph_with_loop_and_hub(spark, p, q):
 
 def test_node2vec_walks_without_edges(spark):
     assert walks.node2vec_walks(spark, spark.createDataFrame([], "src long, dst long, weight long")).count() == 0
+
+
+def _copies(spark, job):
+    """How many tables a job keeps in the checkpoint folder."""
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = len(list(folder.glob("rdd-*")))
+    job().count()
+    return len(list(folder.glob("rdd-*"))) - before
+
+
+def test_second_order_walks_are_not_copied_at_each_step(spark):
+    checkpoint_root(spark)
+    e = spark.createDataFrame([(k, (k * j + 1) % 50, 1) for k in range(2, 50) for j in (1, 2, 3)], "src long, dst long, weight long").distinct()
+    short, long = (_copies(spark, lambda n=n: walks.node2vec_walks(spark, e, 0.25, 4.0, 20, n)) for n in (3, 8))
+    assert 0 < short == long
+
+
+def test_closing_steps_of_triangles_loops_and_a_hub(spark):
+    edges = {(a, b) for a in range(12) for b in range(12) if (a * 7 + b * 5) % 4 == 0} | {(0, k) for k in range(30)} | {(k, 0) for k in range(5, 30)}
+    want = {(v, x, t) for t, v in edges for w, x in edges if w == v and x != t and (x, t) in edges}
+    got = rows_of(closing_steps(spark.createDataFrame([*edges], "src long, dst long")))
+    assert set(got) == want and len(got) == len(want)
