@@ -201,3 +201,17 @@ def test_closing_steps_of_triangles_loops_and_a_hub(spark):
     want = {(v, x, t) for t, v in edges for w, x in edges if w == v and x != t and (x, t) in edges}
     got = rows_of(closing_steps(spark.createDataFrame([*edges], "src long, dst long")))
     assert set(got) == want and len(got) == len(want)
+
+
+def test_uniform_walks_are_not_copied_at_each_step(spark):
+    checkpoint_root(spark)
+    e = spark.createDataFrame([(k, (k * j + 1) % 50) for k in range(2, 50) for j in (1, 2, 3)], "src long, dst long")
+    short, long = (_copies(spark, lambda n=n: walks.uniform_walks(spark, e, 20, n)) for n in (3, 8))
+    assert 0 < short == long
+
+
+def test_uniform_walks_with_large_and_negative_ids_and_a_start_without_edges(spark):
+    e = spark.createDataFrame([(-5, 2**40), (2**40, -5), (2**40, 7)], "src long, dst long")
+    got = rows_of(walks.uniform_walks(spark, e, 3, 4, starts=spark.createDataFrame([(-5,), (9,)], "start long")))
+    assert len(got) == 6 and {tuple(w) for s, _, w in got if s == 9} == {(9,)}
+    assert {tuple(w) for s, _, w in got if s == -5} <= {(-5, 2**40, 7), (-5, 2**40, -5, 2**40)}
