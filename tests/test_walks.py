@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from affinis.operators import walks
-from affinis.operators.embeddings import train_word2vec
+from affinis.operators.embeddings import train_word2vec, training_parts
 from affinis.operators.sampling import weighted_sample
 from affinis.operators.walk_blocks import closing_steps
 from affinis.plans import walk_jobs as wj
@@ -215,3 +215,10 @@ def test_uniform_walks_with_large_and_negative_ids_and_a_start_without_edges(spa
     got = rows_of(walks.uniform_walks(spark, e, 3, 4, starts=spark.createDataFrame([(-5,), (9,)], "start long")))
     assert len(got) == 6 and {tuple(w) for s, _, w in got if s == 9} == {(9,)}
     assert {tuple(w) for s, _, w in got if s == -5} <= {(-5, 2**40, 7), (-5, 2**40, -5, 2**40)}
+
+
+def test_large_vocabularies_are_trained_in_few_parts():
+    assert training_parts(0, 0) == training_parts(1000, 10) == 8
+    assert training_parts(100_000_000, 1000) == 50
+    # Ten times the ids and tokens: no more parts, so ten times the vectors to merge and not a hundred.
+    assert training_parts(240_000_000, 300_000) == training_parts(2_400_000_000, 3_000_000) == 13
