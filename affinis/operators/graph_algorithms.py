@@ -7,6 +7,7 @@ so plans stay small and a lost executor recomputes at most the rounds since the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -43,18 +44,25 @@ def edge_shares(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     return mult.join(out, "src").select("src", "dst", (F.col("_m") / F.col("_out")).alias("share"))
 
 
+def _kept_shares(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The shares dealt by source and sorted, kept on the executors, so that no round moves or sorts them again.
+
+    Each vertex also has a row to itself with share 0, which carries its former rank and keeps it without incoming edges.
+    """
+    rows = edge_shares(edges).unionByName(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share")))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(rows).repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _rank_step(shares: DataFrame, ranks: DataFrame, base: float, damping: float) -> DataFrame:
     """One synchronous round: ``rank'(v) = base + damping * sum share(u,v) * rank(u)``.
 
     Rank sent to a vertex without outgoing edges is lost, as in the classic formulation.
     """
-    sent = (shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+    return (shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("share") * F.col("rank")).alias("_in")))
-    return (ranks.select("id", F.col("rank").alias("prev"))
-            .join(sent, "id", "left")
-            .select("id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
-                    .alias("rank"), "prev"))
+            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("share") * F.col("rank"))).alias("rank"),
+                 F.max(F.when(F.col("share") == 0, F.col("rank"))).alias("prev")))
 
 
 def pagerank_fixed(edges: DataFrame, damping: float = 0.85, iterations: int = 5) -> DataFrame:
@@ -65,11 +73,12 @@ def pagerank_fixed(edges: DataFrame, damping: float = 0.85, iterations: int = 5)
     """
     vertices = cut_lineage(vertex_ids(edges))
     n = vertices.count()
-    shares = cut_lineage(edge_shares(edges))
+    shares = _kept_shares(edges, vertices)
     ranks = vertices.select("id", F.lit(1.0 / max(n, 1)).alias("rank"))
     for _ in range(iterations):
         nxt = _rank_step(shares, ranks, (1.0 - damping) / max(n, 1), damping).select("id", "rank")
         ranks, _ = _next_state(nxt)
+    shares.unpersist()
     return ranks
 
 
@@ -82,7 +91,7 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     """
     vertices = cut_lineage(vertex_ids(edges))
     n = vertices.count()
-    shares = cut_lineage(edge_shares(edges))
+    shares = _kept_shares(edges, vertices)
     ranks = vertices.select("id", F.lit(1.0).alias("rank"))
     for _ in range(max_iterations):
         step = _rank_step(shares, ranks, reset, 1.0 - reset)
@@ -90,6 +99,7 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
                                   keep=("id", "rank"))
         ranks = nxt
         if change is None or change <= tol:
+            shares.unpersist()
             total = ranks.agg(F.sum("rank")).first()[0] or 0.0
             factor = n / total if total else 0.0
             return ranks.select("id", (F.col("rank") * F.lit(factor)).alias("rank"))

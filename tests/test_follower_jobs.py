@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from affinis.operators import graph_algorithms as ga
 from affinis.plans import follower_jobs as fj
@@ -122,3 +123,21 @@ def test_influence_report_combines_metrics(spark, sf001):
     for u, row in report.items():
         assert (row[3], row[4]) == (deg[u][1], deg[u][2])
         assert row[7] == tri[u]
+
+
+def test_rounds_of_pagerank_leave_the_edges_where_they_are(spark):
+    edges = spark.range(200).select(F.col("id").alias("src"), (F.col("id") * 7 % 50).alias("dst"))
+    vertices = ga.vertex_ids(edges)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shares = ga._kept_shares(edges, vertices)
+        step = ga._rank_step(shares, vertices.withColumn("rank", F.lit(1.0)), 0.15, 0.85)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        # Joining by source moves the ranks only; the kept edges were dealt before.
+        moved = [line for line in plan.splitlines() if "hashpartitioning(src" in line and "ENSURE_REQUIREMENTS" in line]
+        assert len(moved) == 1, plan
+        assert step.count() == 200
+        shares.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
