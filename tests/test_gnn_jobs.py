@@ -114,6 +114,21 @@ def test_attention_gradient_matches_finite_differences(spark):
     assert np.allclose(slope[places], _differences(loss, weights, places), atol=1e-7)
 
 
+def test_attention_is_the_same_in_one_block_and_in_many(spark, monkeypatch):
+    draw, src, dst, x = _random_graph()
+    weights, found = gnn_training.Attention.initial(4, 3, 2, 5, 7), []
+    edges = spark.createDataFrame([*zip(src.tolist(), dst.tolist()), (99, 1), (1, 99)], "src long, dst long")
+    nodes = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(x)], "id long, x array<double>")
+    labels = spark.createDataFrame([(k, int(draw.integers(0, 5))) for k in range(0, 40, 2)], "id long, y int")
+    for size in (1000, 30):
+        monkeypatch.setattr(gnn_training, "BLOCK_EDGES", size)
+        graph = gnn_training.AttentionGraph(edges, nodes)
+        loss, slope = graph.gradient(weights, labels, 20)
+        found.append((graph.buckets, np.array([r["logits"] for r in graph.logits(weights).orderBy("id").collect()]), loss, slope))
+    assert [f[0] for f in found] == [1, 7]
+    assert all(np.allclose(a, b) for a, b in zip(found[0][1:], found[1][1:], strict=True))
+
+
 def test_relational_outputs_and_gradient_match_numpy(spark):
     # A made-up graph with a hub, parallel edges and edges to unknown nodes.
     draw, src, dst, x = _random_graph()
