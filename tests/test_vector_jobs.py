@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from affinis.operators.similarity import top_k_cosine
+from affinis.operators.similarity import block_count, top_k_cosine
 from affinis.plans import vector_jobs as vj
 from comparison import assert_same
 
@@ -36,6 +36,20 @@ def test_top_k_over_many_blocks_matches_brute_force(spark):
     assert (103, 2) not in got and (100, 1) not in got and (102, 1) not in got
 
 
+def test_every_pair_of_blocks_meets_in_many_tasks(spark):
+    rows = [(i, [float(np.cos(i)), float(np.sin(i))]) for i in range(60)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = top_k_cosine(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding", k=59, block_rows=7).count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == 60 * 59
+
+
+def test_vectors_are_not_sent_to_more_tasks_in_larger_tables():
+    assert [block_count(n) for n in (0, 2_000, 20_000, 200_000, 1_200_000)] == [1, 1, 5, 12, 12]
+
+
 def test_embedding_lines_round_trip(spark, sf001):
     lines = vj.write_embeddings_text(spark, sf001).collect()
     src = {r["vec_id"]: r["embedding"] for r in
