@@ -5,7 +5,7 @@ counts in full.  Every job:
 
 * reads the folder with ``readStream`` and a declared schema, a bounded number of files per
   micro-batch;
-* drops re-sent copies by a table of row digests, kept by day of ``ingested_at``.  A copy carries the same
+* drops re-sent copies by a table of the rows so far, kept by month of ``ingested_at``.  A copy carries the same
   ``ingested_at``, so a micro-batch is compared with the days that it holds and with nothing else;
 * writes each micro-batch with ``foreachBatch`` into a ``batch=<id>`` sub-folder in overwrite
   mode, so a micro-batch replayed after a failure replaces its own output instead of adding
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from affinis.operators import sequences as seq
@@ -35,22 +36,26 @@ def read_rating_stream(spark: SparkSession, feed_dir: str, files_per_trigger: in
             .option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir))
 
 
-def without_copies(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+def without_copies(batch: DataFrame, batch_id: int, kept_dir: str) -> DataFrame:
     """The rows of a micro-batch that equal no other row of it or of an earlier one in every column.
 
-    Their digests are added to ``seen_dir``.  A replayed batch looks at earlier batches only.
+    They are kept in ``kept_dir`` and read back from there.  A replayed batch looks at earlier batches only.
     """
-    spark = batch.sparkSession
-    values = [F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in batch.columns]
-    marked = cut_lineage(batch.dropDuplicates().withColumn("_row", F.md5(F.concat_ws("\x1f", *values)))
-                         .withColumn("_day", F.coalesce(F.to_date("ingested_at"), F.lit("1970-01-01").cast("date"))))
+    spark, names = batch.sparkSession, batch.columns
+    day = F.coalesce(F.to_date("ingested_at"), F.lit("1970-01-01").cast("date"))
+    rows = batch.dropDuplicates().withColumn("_day", day)
+    schema = T.StructType([*rows.schema.fields, T.StructField("_month", T.DateType()), T.StructField("batch", T.LongType())])
     if batch_id:
-        days = [r[0] for r in marked.select("_day").distinct().collect()]
-        seen = (spark.read.schema("_row string, _day date, batch long").parquet(seen_dir)
-                .where((F.col("batch") < batch_id) & F.col("_day").isin(days)))
-        marked = cut_lineage(marked.join(seen, ["_day", "_row"], "left_anti"))
-    marked.select("_row", "_day").write.mode("overwrite").partitionBy("_day").parquet(f"{seen_dir}/batch={batch_id}")
-    return marked.drop("_row", "_day")
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        months = sorted({d.replace(day=1) for d in days})
+        earlier = (spark.read.schema(schema).parquet(kept_dir)
+                   .where((F.col("batch") < batch_id) & F.col("_month").isin(months) & F.col("_day").isin(days)))
+        if not earlier.isEmpty():
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in names]
+            rows = rows.alias("new").join(earlier.alias("old"), same, "left_anti")
+    folder = f"{kept_dir}/batch={batch_id}"
+    rows.withColumn("_month", F.trunc("_day", "month")).write.mode("overwrite").partitionBy("_month").parquet(folder)
+    return spark.read.schema(schema).parquet(folder).select(*names)
 
 
 def clean_channel(c: str = "channel") -> Column:
@@ -85,7 +90,7 @@ def ingest(spark: SparkSession, feed_dir: str, clean_dir: str, quarantine_dir: s
     reason = F.when(F.col("rating").isNull(), "rating missing").otherwise("rating out of range")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = without_copies(batch, batch_id, f"{checkpoint}-seen")
+        rows = without_copies(batch, batch_id, f"{checkpoint}-rows")
         (rows.where(seq.is_valid_rating()).withColumn("channel", clean_channel())
          .write.mode("overwrite").parquet(f"{clean_dir}/batch={batch_id}"))
         (rows.where(~F.coalesce(seq.is_valid_rating(), F.lit(False))).withColumn("reason", reason)
@@ -109,7 +114,7 @@ def maintain_movie_stats(spark: SparkSession, feed_dir: str, counts_dir: str, ra
     stream = read_rating_stream(spark, feed_dir, files_per_trigger)
 
     def counts(batch: DataFrame, batch_id: int) -> None:
-        own = without_copies(batch, batch_id, f"{checkpoint}-seen").where(seq.is_valid_rating()).groupBy("movie_id").agg(
+        own = without_copies(batch, batch_id, f"{checkpoint}-rows").where(seq.is_valid_rating()).groupBy("movie_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
         _merged(own, counts_dir, batch_id, ["movie_id"]).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
 
@@ -141,7 +146,7 @@ def maintain_hourly_channel_counts(spark: SparkSession, feed_dir: str, counts_di
     channel = F.coalesce(clean_channel(), F.lit("unknown"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = without_copies(batch, batch_id, f"{checkpoint}-seen").where(seq.is_valid_rating())
+        rows = without_copies(batch, batch_id, f"{checkpoint}-rows").where(seq.is_valid_rating())
         rows.where(is_late()).write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
         own = (rows.where(~is_late()).groupBy(hour.alias("hour"), channel.alias("channel"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
@@ -171,7 +176,8 @@ def maintain_transition_counts(spark: SparkSession, feed_dir: str, likes_dir: st
     schema = "user_id long, movie_id long, rating double, rated_at long, part int, batch long"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        likes = without_copies(batch, batch_id, f"{checkpoint}-seen").where(seq.is_valid_rating() & (F.col("rating") >= seq.LIKE_THRESHOLD))
+        liked = batch.where(seq.is_valid_rating() & (F.col("rating") >= seq.LIKE_THRESHOLD))
+        likes = without_copies(liked, batch_id, f"{checkpoint}-rows")
         new = cut_lineage(likes.select(*like_cols, F.pmod(F.xxhash64("user_id"), F.lit(LIKE_PARTS)).cast("int").alias("part")))
         old = new.limit(0)
         if batch_id:

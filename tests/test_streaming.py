@@ -45,3 +45,11 @@ def test_result_table_is_merged_with_every_batch(spark, tmp_path):
     assert sorted(map(tuple, rs.movie_stats(spark, counts, raters).collect())) == [(1, 3, 3.0, 2), (2, 1, 5.0, 1)]
     newest = spark.read.parquet(f"{counts}/batch=1")
     assert sorted(map(tuple, newest.select("movie_id", "n", "total").collect())) == [(1, 3, 9.0), (2, 1, 5.0)]
+
+
+def test_kept_rows_of_a_batch_lie_in_one_folder_a_month(spark, tmp_path):
+    rows = spark.createDataFrame([(k, 1, None, 0, START + timedelta(days=k % 20), None, START.date()) for k in range(200)], SCHEMAS["ratings"])
+    first = rs.without_copies(rows.where("user_id < 150"), 0, f"{tmp_path}/kept")
+    assert first.count() == 150
+    assert rs.without_copies(rows.union(rows), 1, f"{tmp_path}/kept").count() == 50
+    assert sorted(p.name for p in (tmp_path / "kept" / "batch=0").iterdir() if p.is_dir()) == ["_month=2025-03-01"]
