@@ -58,6 +58,20 @@ def without_copies(batch: DataFrame, batch_id: int, kept_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(*names)
 
 
+def new_pairs(rows: DataFrame, batch_id: int, pairs_dir: str) -> DataFrame:
+    """The distinct ``(movie_id, user_id)`` pairs of a micro-batch that no earlier one had; they are added to ``pairs_dir``."""
+    spark, keys = rows.sparkSession, ["movie_id", "user_id"]
+    pairs = rows.select(*keys).distinct()
+    if batch_id:
+        earlier = spark.read.schema("movie_id long, user_id long, batch long").parquet(pairs_dir).where(F.col("batch") < batch_id)
+        # Earlier pairs are many: they pass by a hash table of the batch's, so they are neither sorted nor held.
+        known = earlier.select(*keys).join(pairs.hint("shuffle_hash"), keys, "left_semi")
+        pairs = pairs.join(known, keys, "left_anti")
+    folder = f"{pairs_dir}/batch={batch_id}"
+    pairs.write.mode("overwrite").parquet(folder)
+    return spark.read.schema("movie_id long, user_id long").parquet(folder)
+
+
 def clean_channel(c: str = "channel") -> Column:
     return F.lower(F.trim(F.col(c)))
 
@@ -109,22 +123,15 @@ def maintain_movie_stats(spark: SparkSession, feed_dir: str, counts_dir: str, ra
     """Keep the distinct valid rows' count and rating sum per movie in ``counts_dir``, and the number of the
     movie's distinct raters in ``raters_dir``.
 
-    Two queries share the feed: one drops copied rows, the other repeated ``(movie_id, user_id)`` pairs.  Its state is
-    the set of pairs seen, the minimum an exact distinct count must remember; the RocksDB state store keeps it on disk."""
-    stream = read_rating_stream(spark, feed_dir, files_per_trigger)
-
-    def counts(batch: DataFrame, batch_id: int) -> None:
-        own = without_copies(batch, batch_id, f"{checkpoint}-rows").where(seq.is_valid_rating()).groupBy("movie_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    An exact distinct count must remember every ``(movie_id, user_id)`` pair; they are kept as files, so memory doesn't bound them."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = without_copies(batch.where(seq.is_valid_rating()), batch_id, f"{checkpoint}-rows")
+        own = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
         _merged(own, counts_dir, batch_id, ["movie_id"]).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
+        users = new_pairs(rows, batch_id, f"{checkpoint}-pairs").groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users"))
+        _merged(users, raters_dir, batch_id, ["movie_id"]).write.mode("overwrite").parquet(f"{raters_dir}/batch={batch_id}")
 
-    def raters(batch: DataFrame, batch_id: int) -> None:
-        own = batch.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users"))
-        _merged(own, raters_dir, batch_id, ["movie_id"]).write.mode("overwrite").parquet(f"{raters_dir}/batch={batch_id}")
-
-    _run(stream, counts, f"{checkpoint}/rows")
-    pairs = stream.where(seq.is_valid_rating()).dropDuplicates(["movie_id", "user_id"])
-    _run(pairs, raters, f"{checkpoint}/raters")
+    _run(read_rating_stream(spark, feed_dir, files_per_trigger), write, checkpoint)
 
 
 def movie_stats(spark: SparkSession, counts_dir: str, raters_dir: str) -> DataFrame:

@@ -53,3 +53,12 @@ def test_kept_rows_of_a_batch_lie_in_one_folder_a_month(spark, tmp_path):
     assert first.count() == 150
     assert rs.without_copies(rows.union(rows), 1, f"{tmp_path}/kept").count() == 50
     assert sorted(p.name for p in (tmp_path / "kept" / "batch=0").iterdir() if p.is_dir()) == ["_month=2025-03-01"]
+
+
+def test_raters_are_counted_once_without_a_state_store(spark, tmp_path):
+    feed, counts, raters = (f"{tmp_path}/{n}" for n in ("feed", "counts", "raters"))
+    for k, rows in enumerate([[(1, 1, 4.0, 1, 5), (2, 1, 2.0, 1, 5)], [(1, 1, 3.0, 5, 5), (3, 1, 9.0, 5, 5)], [(2, 1, 5.0, 9, 5), (4, 1, 1.0, 9, 5)]]):
+        _write(spark, f"{feed}/{k}", rows)
+        rs.maintain_movie_stats(spark, f"{feed}/*", counts, raters, f"{tmp_path}/progress")
+    assert [tuple(r) for r in rs.movie_stats(spark, counts, raters).collect()] == [(1, 5, 3.0, 3)]
+    assert not list(tmp_path.glob("progress*/**/state/*"))
