@@ -11,7 +11,8 @@ counts in full.  Every job:
   mode, so a micro-batch replayed after a failure replaces its own output instead of adding
   to it; progress is recorded in the checkpoint folder, so a restart resumes after the last committed batch.
 
-Result tables are merged with every micro-batch: each writes a new version of the whole table, and readers take the newest.
+Result tables are merged with every micro-batch: it adds a part, which takes in parts before it so that few are left for readers
+to add up.  A row is written again once for each doubling of the number of batches, not with every batch.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from affinis.operators import sequences as seq
-from affinis.session import cut_lineage
 from affinis.sources.tables import SCHEMAS
 
 LATE_AFTER_SECONDS = 24 * 3600
@@ -76,18 +76,33 @@ def clean_channel(c: str = "channel") -> Column:
     return F.lower(F.trim(F.col(c)))
 
 
+def _parts(last: int, first: int = 0) -> list[int]:
+    """The batches whose parts of a merged table add up to all changes from batch ``first`` to ``last``."""
+    parts = []
+    while last >= first:
+        parts.append(last)
+        last = (last & (last + 1)) - 1
+    return parts
+
+
 def _merged(changes: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
-    """The newest version of the table at ``path`` with ``changes`` added to its sums."""
-    if batch_id:
-        changes = changes.unionByName(changes.sparkSession.read.schema(changes.schema).parquet(f"{path}/batch={batch_id - 1}"))
-    sums = [c for c in changes.columns if c not in keys]
-    return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    """The part that a batch adds to the table at ``path``: its ``changes``, with the parts that it replaces added to its sums."""
+    replaced = _parts(batch_id - 1, batch_id & (batch_id + 1))
+    if replaced:
+        folders = [f"{path}/batch={k}" for k in replaced]
+        changes = changes.unionByName(changes.sparkSession.read.schema(changes.schema).parquet(*folders))
+    return _summed(changes, keys)
+
+
+def _summed(changes: DataFrame, keys: list[str]) -> DataFrame:
+    return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in changes.columns if c not in keys])
 
 
-def _newest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a merged table."""
-    versions = spark.read.parquet(path)
-    return versions.where(F.col("batch") == (versions.agg(F.max("batch")).first()[0] or 0)).drop("batch")
+def _newest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The merged table as of its last batch."""
+    parts = spark.read.parquet(path)
+    last = parts.agg(F.max("batch")).first()[0] or 0
+    return _summed(parts.where(F.col("batch").isin(_parts(last))).drop("batch"), keys)
 
 
 def _run(stream: DataFrame, write, checkpoint: str) -> StreamingQuery:
@@ -136,7 +151,7 @@ def maintain_movie_stats(spark: SparkSession, feed_dir: str, counts_dir: str, ra
 
 def movie_stats(spark: SparkSession, counts_dir: str, raters_dir: str) -> DataFrame:
     """The result table: ``movie_id, n_ratings, avg_rating, n_users``."""
-    return _newest(spark, counts_dir).join(_newest(spark, raters_dir), "movie_id").select(
+    return _newest(spark, counts_dir, ["movie_id"]).join(_newest(spark, raters_dir, ["movie_id"]), "movie_id").select(
         "movie_id", F.col("n").alias("n_ratings"), (F.col("total") / F.col("n")).alias("avg_rating"), "n_users")
 
 
@@ -164,7 +179,7 @@ def maintain_hourly_channel_counts(spark: SparkSession, feed_dir: str, counts_di
 
 def hourly_channel_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """The result table: ``hour, channel, n, avg_rating``."""
-    return _newest(spark, counts_dir).select("hour", "channel", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
+    return _newest(spark, counts_dir, ["hour", "channel"]).select("hour", "channel", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
 
 
 def maintain_transition_counts(spark: SparkSession, feed_dir: str, likes_dir: str,
@@ -185,7 +200,7 @@ def maintain_transition_counts(spark: SparkSession, feed_dir: str, likes_dir: st
     def write(batch: DataFrame, batch_id: int) -> None:
         liked = batch.where(seq.is_valid_rating() & (F.col("rating") >= seq.LIKE_THRESHOLD))
         likes = without_copies(liked, batch_id, f"{checkpoint}-rows")
-        new = cut_lineage(likes.select(*like_cols, F.pmod(F.xxhash64("user_id"), F.lit(LIKE_PARTS)).cast("int").alias("part")))
+        new = likes.select(*like_cols, F.pmod(F.xxhash64("user_id"), F.lit(LIKE_PARTS)).cast("int").alias("part"))
         old = new.limit(0)
         if batch_id:
             users = new.select("user_id", "part").distinct()
@@ -199,13 +214,12 @@ def maintain_transition_counts(spark: SparkSession, feed_dir: str, likes_dir: st
                  .select("src", "dst", (F.coalesce("weight", F.lit(0))
                                         - F.coalesce("_b", F.lit(0))).alias("weight"))
                  .where(F.col("weight") != 0))
-        merged = _merged(delta, counts_dir, batch_id, ["src", "dst"]).where(F.col("weight") != 0)
-        merged.write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
-        new.write.mode("overwrite").partitionBy("part").parquet(f"{likes_dir}/batch={batch_id}")
+        _merged(delta, counts_dir, batch_id, ["src", "dst"]).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
+        new.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{likes_dir}/batch={batch_id}")
 
     _run(read_rating_stream(spark, feed_dir, files_per_trigger), write, checkpoint)
 
 
 def transition_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """The result table ``src, dst, weight``."""
-    return _newest(spark, counts_dir).select("src", "dst", "weight")
+    return _newest(spark, counts_dir, ["src", "dst"]).where("weight <> 0").select("src", "dst", "weight")

@@ -62,3 +62,13 @@ def test_raters_are_counted_once_without_a_state_store(spark, tmp_path):
         rs.maintain_movie_stats(spark, f"{feed}/*", counts, raters, f"{tmp_path}/progress")
     assert [tuple(r) for r in rs.movie_stats(spark, counts, raters).collect()] == [(1, 5, 3.0, 3)]
     assert not list(tmp_path.glob("progress*/**/state/*"))
+
+
+def test_transition_parts_add_up_and_are_seldom_written_again(spark, tmp_path):
+    feed, likes, counts = (f"{tmp_path}/{n}" for n in ("feed", "likes", "counts"))
+    for k, movie in enumerate([1, 9, 5, 7, 3]):
+        _write(spark, f"{feed}/{k}", [(1, movie, 4.0, movie, 5), (2 + k, 20 + k, 4.0, k, 5), (2 + k, 30 + k, 4.0, k, 4)])
+        rs.maintain_transition_counts(spark, f"{feed}/*", likes, counts, f"{tmp_path}/progress")
+    pairs = [(1, 3), (3, 5), (5, 7), (7, 9)] + [(20 + k, 30 + k) for k in range(5)]
+    assert sorted(map(tuple, rs.transition_counts(spark, counts).collect())) == [(a, b, 1) for a, b in sorted(pairs)]
+    assert spark.read.parquet(f"{counts}/batch=4").where("src = 20").count() == 0
