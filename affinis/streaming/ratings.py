stream_transition_counts: put only the likes around new ones in order

Symptom: every micro-batch read, sorted and shuffled the whole like history of its users, so a batch cost more the longer the feed ran.
Evidence: over 412,002 ratings the job read 8.1 million rows; each batch scanned all earlier likes four times, twice each for the pairs before and after it.
Fix: new likes can only change pairs next to them, so a batch takes each user's earlier likes from the first new one on, and the last before it. They are saved once and used for both counts.
Effect: at 1 GB of input CPU 2448 -> 1805 s, shuffle 10.63 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 6.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10193 -> 5532 s, shuffle 67.54 -> 37.26 GB, spill 0.00 -> 0.00 GB, read 40.81 -> 37.87 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 604 -> 508 MB; with hot keys, at 1 GB of input CPU 2354 -> 1691 s, shuffle 9.88 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 6.26 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from affinis.operators import sequences as seq
+from affinis.session import cut_lineage
 from affinis.sources.tables import SCHEMAS
 
 LATE_AFTER_SECONDS = 24 * 3600
@@ -182,14 +183,31 @@ def hourly_channel_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     return _newest(spark, counts_dir, ["hour", "channel"]).select("hour", "channel", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
 
 
+def likes_around(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier likes next to which new ones can come: of each user with new likes, those since the first of them and the last one before it.
+
+    Both tables name the ``part`` of the user.  The pairs among a user's older likes can't change, so these aren't put in order again.
+    """
+    time = F.coalesce("rated_at", F.lit(-2**63))  # as in the order of likes, a missing time comes first
+    first = new.groupBy("user_id", "part").agg(F.min(time).alias("_first"))
+    by_part = {r["part"]: r["_first"] for r in first.groupBy("part").agg(F.min("_first").alias("_first")).collect()}
+    earlier = earlier.where(F.col("part").isin([*by_part]))
+    # The bound for all users lets the scan leave out files whose likes are all older.
+    recent = earlier.where((F.col("rated_at") >= min(by_part.values(), default=0)) | F.col("rated_at").isNull())
+    since = recent.join(first, ["user_id", "part"]).where(time >= F.col("_first")).select("user_id", *seq.SEQUENCE_ORDER)
+    last = (earlier.join(first, ["user_id", "part"]).where(time < F.col("_first"))
+            .groupBy("user_id").agg(F.max(F.struct(*seq.SEQUENCE_ORDER)).alias("_last")).select("user_id", "_last.*"))
+    return since.unionByName(last)
+
+
 def maintain_transition_counts(spark: SparkSession, feed_dir: str, likes_dir: str,
                                counts_dir: str, checkpoint: str,
                                files_per_trigger: int = 1) -> None:
     """Keep movie-to-movie transition counts of consecutive likes up to date.
 
     A like arriving late is placed in its user's sequence by ``rated_at``: it replaces the
-    pair it splits by two new ones.  Per micro-batch, only the users with new likes are
-    re-sequenced: their pairs before and after adding the batch are counted and the signed
+    pair it splits by two new ones.  Per micro-batch, only the new likes and the earlier ones around
+    them are sequenced: their pairs before and after adding the batch are counted and the signed
     difference is merged into ``counts_dir``; the batch's likes are then added to ``likes_dir``.
     Likes are kept in parts by a hash of the user, and only the parts of users in the batch are read.  A
     replayed batch reads only the likes of earlier batches, so it writes the same version again.
@@ -203,10 +221,8 @@ def maintain_transition_counts(spark: SparkSession, feed_dir: str, likes_dir: st
         new = likes.select(*like_cols, F.pmod(F.xxhash64("user_id"), F.lit(LIKE_PARTS)).cast("int").alias("part"))
         old = new.limit(0)
         if batch_id:
-            users = new.select("user_id", "part").distinct()
-            parts = [r[0] for r in users.select("part").distinct().collect()]
-            old = (spark.read.schema(schema).parquet(likes_dir).where((F.col("batch") < batch_id) & F.col("part").isin(parts))
-                   .join(users, ["user_id", "part"], "left_semi"))
+            earlier = spark.read.schema(schema).parquet(likes_dir).where(F.col("batch") < batch_id)
+            old = cut_lineage(likes_around(earlier, new))
         old, liked = old.select(*like_cols), new.select(*like_cols)
         before = seq.transition_counts(seq.adjacent_pairs(old)).withColumnRenamed("weight", "_b")
         after = seq.transition_counts(seq.adjacent_pairs(old.unionByName(liked)))

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
+from affinis.operators import sequences as seq
 from affinis.sources.tables import SCHEMAS
 from affinis.streaming import ratings as rs
 
@@ -72,3 +73,25 @@ def test_transition_parts_add_up_and_are_seldom_written_again(spark, tmp_path):
     pairs = [(1, 3), (3, 5), (5, 7), (7, 9)] + [(20 + k, 30 + k) for k in range(5)]
     assert sorted(map(tuple, rs.transition_counts(spark, counts).collect())) == [(a, b, 1) for a, b in sorted(pairs)]
     assert spark.read.parquet(f"{counts}/batch=4").where("src = 20").count() == 0
+
+
+def test_only_likes_around_new_ones_are_put_in_order_again(spark):
+    likes = "user_id long, movie_id long, rating double, rated_at long, part int"
+    at = lambda user, *times: [(user, 100 * user + (t or 0), 4.0, t, 0) for t in times]
+    earlier = spark.createDataFrame(at(1, 10, 20, 30, 40) + at(2, 10) + at(3, None, 10) + at(4, None, 20, 20) + at(5, 10, 20), likes)
+    new = spark.createDataFrame(at(1, 25, 35) + at(3, None) + at(4, 10) + at(5, 30), likes)
+    found = [(r["user_id"], r["rated_at"]) for r in rs.likes_around(earlier, new).collect()]
+    assert sorted(found, key=str) == [(1, 20), (1, 30), (1, 40), (3, 10), (3, None), (4, 20), (4, 20), (4, None), (5, 20)]
+    assert rs.likes_around(earlier, new.limit(0)).isEmpty()
+
+
+def test_transitions_of_batches_equal_those_of_the_whole_feed(spark, tmp_path):
+    feed, likes, counts = (f"{tmp_path}/{n}" for n in ("feed", "likes", "counts"))
+    rows = [(k % 3, k * 7 % 11, 4.0, None if k % 10 == 9 else k * 37 % 50, START + timedelta(days=k), "web" if k % 4 else None, START.date())
+            for k in range(60)]
+    for k in range(4):
+        part = rows[15 * k:15 * (k + 1)] + rows[:15 * k:5]  # a few rows come again
+        spark.createDataFrame(part + part[:2], SCHEMAS["ratings"]).coalesce(1).write.parquet(f"{feed}/{k}")
+        rs.maintain_transition_counts(spark, f"{feed}/*", likes, counts, f"{tmp_path}/progress")
+    whole = seq.transition_counts(seq.adjacent_pairs(seq.likes(spark.createDataFrame(rows, SCHEMAS["ratings"]))))
+    assert sorted(map(tuple, rs.transition_counts(spark, counts).collect())) == sorted(map(tuple, whole.collect()))
