@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +89,15 @@ def with_event_partitions(ratings: DataFrame) -> DataFrame:
         F.floor(F.pmod(F.col("rated_at"), F.lit(86400)) / 3600).cast("int").alias("event_hour"))
 
 
+def in_event_partition(channel: str, event_day: str, event_hour: int) -> Column:
+    """Whether a row belongs to one partition.  The bounds of ``rated_at`` follow from the day and hour, but unlike
+    these they reach the Parquet reader, which then skips the parts of a file that hold other times."""
+    day = F.lit(event_day).cast("date")
+    start = F.unix_date(day).cast("long") * 86400 + event_hour * 3600
+    return ((F.col("channel") == channel) & (F.col("event_day") == day) & (F.col("event_hour") == event_hour)
+            & (F.col("rated_at") >= start) & (F.col("rated_at") < start + 3600))
+
+
 def _partitioned_target(spark: SparkSession, target: str | None) -> str:
     return target or f"{run_database(spark, 'ratings')}.ratings_by_hour"
 
@@ -120,10 +129,7 @@ def overwrite_rating_partition(spark: SparkSession, data_dir: str, channel: str
     name = _partitioned_target(spark, target)
     partitioned_ratings_write(spark, data_dir, name)
     rows = with_event_partitions(read_table(spark, data_dir, "ratings"))
-    part = (rows.where((F.col("channel") == channel)
-                       & (F.col("event_day") == F.lit(event_day).cast("date"))
-                       & (F.col("event_hour") == event_hour))
-            .select(*RATING_COLUMNS).distinct())
+    part = rows.where(in_event_partition(channel, event_day, event_hour)).select(*RATING_COLUMNS).distinct()
     catalog.overwrite_partition(spark, part, name,
                                 {"channel": channel, "event_day": event_day,
                                  "event_hour": event_hour},
